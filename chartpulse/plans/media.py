@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.text import clean_title
+from chartpulse.ml.encoders import ByteHistogramImageEncoder, HashingTitleEncoder
 from chartpulse.operators import requests as rq
 from chartpulse.operators import thumbnails as th
-from chartpulse.session import ensure_utc
+from chartpulse.session import ensure_utc, run_folder
 from chartpulse.sources.sinks import store
+from chartpulse.sources.thumbnails import fetch_thumbnails
 from chartpulse.sources.tables import read_table
 
 
@@ -108,3 +110,28 @@ WITH checks AS (
 )
 SELECT request_id, r = '' AS is_valid, CASE WHEN r <> '' THEN r END AS reason FROM checks
 """
+
+
+# ---------------------------------------------------------------------------
+# Downloads and encoders
+
+
+def thumbnail_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try every downloadable thumbnail URL once; successful images are stored, every attempt returned."""
+    urls = th.downloadable_thumbnails(read_table(spark, data_dir, "videos"))
+    return fetch_thumbnails(spark, urls, run_folder(spark, "thumbnail_store"), run_id=0)
+
+
+def embed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title vectors of every video (hashed-word encoder; zeros for blank titles)."""
+    videos = read_table(spark, data_dir, "videos")
+    return HashingTitleEncoder().encode(videos.select("video_id", "title")).select("video_id", "title_emb")
+
+
+def embed_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image vectors of charted videos' thumbnails; unreadable files are dropped."""
+    stats = read_table(spark, data_dir, "video_stats")
+    charted = stats.select("video_id").distinct()
+    images = _images(spark, data_dir).join(charted, "video_id", "left_semi")
+    encoded = ByteHistogramImageEncoder().encode(images, "content", "image_emb")
+    return encoded.where(F.col("image_emb").isNotNull()).select("video_id", "image_emb")
