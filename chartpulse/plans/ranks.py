@@ -55,6 +55,12 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.trend_series(stats, videos)
 
 
+def trend_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation with its 0-based index in its video's observation order."""
+    stats, _ = _stats_videos(spark, data_dir)
+    return ranks.trend_series_points(stats)
+
+
 def series_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     stats, videos = _stats_videos(spark, data_dir)
     return ranks.series_labels(stats, videos)
@@ -322,3 +328,12 @@ SELECT CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg,
        CASE WHEN n_pos > 0 AND n_neg > 0 THEN wins / (n_pos * n_neg) END AS auc
 FROM totals, pair_wins
 """
+
+TREND_SERIES_POINTS_SQL = """
+SELECT video_id,
+       CAST(row_number() OVER (PARTITION BY video_id ORDER BY updated_at ASC NULLS LAST,
+                               ingested_at ASC NULLS LAST, current_position ASC NULLS LAST) - 1 AS BIGINT)
+         AS point_index,
+       updated_at, current_position
+FROM video_stats WHERE video_id IS NOT NULL
+"""

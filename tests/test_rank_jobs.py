@@ -12,6 +12,7 @@ CASES = [
     ("trend_endpoints", jobs.trend_endpoints, jobs.TREND_ENDPOINTS_SQL),
     ("trend_dynamics", jobs.trend_dynamics, jobs.TREND_DYNAMICS_SQL),
     ("trend_series", jobs.trend_series, jobs.TREND_SERIES_SQL),
+    ("trend_series_points", jobs.trend_series_points, jobs.TREND_SERIES_POINTS_SQL),
     ("series_labels", jobs.series_labels, jobs.SERIES_LABELS_SQL),
     ("observation_quality", jobs.observation_quality, jobs.OBSERVATION_QUALITY_SQL),
     ("baseline_accuracy", jobs.baseline_accuracy, jobs.BASELINE_ACCURACY_SQL),
