@@ -53,16 +53,17 @@ def _time_bucket(updated: Column, bucket_seconds: int) -> Column:
 
 
 def _carry_from_previous_bucket(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Per (video_id, _bucket): ``value`` of the last row of the video's previous bucket.
+    """Per (video_id, _bucket): ``value`` on the last row of the video's previous bucket.
 
-    ``value`` is evaluated on the row that is last in observation order within
-    each bucket. The summary has one row per (video, bucket), so the window over
-    a video's buckets stays small even for the largest video.
+    ``df`` carries ``_last`` (true on the last row of each bucket, found by the
+    same window that ordered it), so the summary reuses the window's shuffle
+    instead of scanning and aggregating again. It has one row per (video,
+    bucket), so the window over a video's buckets stays small even for the
+    largest video.
     """
-    last = (df.groupBy("video_id", "_bucket")
-              .agg(F.max(F.struct(observation_key().alias("k"), value.alias("v"))).alias("_last")))
+    last = df.where(F.col("_last")).select("video_id", "_bucket", value.alias("_v"))
     w = Window.partitionBy("video_id").orderBy("_bucket")
-    return last.select("video_id", "_bucket", F.lag(F.col("_last.v")).over(w).alias(name))
+    return last.select("video_id", "_bucket", F.lag("_v").over(w).alias(name))
 
 
 def change_history(stats: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
@@ -71,29 +72,37 @@ def change_history(stats: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     Columns: video_id, change_timestamp, new_position, previous_position,
     previous_timestamp and ``_ingested_at`` (the ingest time of the change's
     first row, kept so later steps can order changes exactly as observations).
+    One scan and one shuffle by (video, bucket) feed both windows; the
+    per-bucket hand-over rows are small side tables joined back.
     """
     obs = (stats.select("video_id", "current_position", "updated_at", "ingested_at")
                 .where(F.col("video_id").isNotNull())
                 .withColumn("_bucket", _time_bucket(F.col("updated_at"), bucket_seconds)))
     in_bucket = Window.partitionBy("video_id", "_bucket").orderBy(*observation_order())
-
-    row = F.struct("current_position", "updated_at", "ingested_at")
-    obs = obs.withColumn("_prev", F.lag(row).over(in_bucket))
+    is_last = F.lead(F.lit(1)).over(in_bucket).isNull()
+
+    # Plain column lags (not a lag of one struct) keep this shuffle identical to the
+    # one under the hand-over summary, so Spark reuses a single scan and exchange.
+    first = F.row_number().over(in_bucket) == 1
+    obs = (obs.withColumn("_first", first)
+              .withColumn("_p_pos", F.lag("current_position").over(in_bucket))
+              .withColumn("_p_at", F.lag("updated_at").over(in_bucket))
+              .withColumn("_p_ing", F.lag("ingested_at").over(in_bucket))
+              .withColumn("_last", is_last))
     carry = _carry_from_previous_bucket(obs, F.col("current_position"), "_carry_position")
     obs = obs.join(carry, ["video_id", "_bucket"], "left")
 
-    prev = F.col("_prev")
-    repeat = (prev.isNotNull()
-              & prev["current_position"].eqNullSafe(F.col("current_position"))
-              & prev["updated_at"].eqNullSafe(F.col("updated_at"))
-              & prev["ingested_at"].eqNullSafe(F.col("ingested_at")))
-    prev_position = F.when(prev.isNotNull(), prev["current_position"]).otherwise(F.col("_carry_position"))
+    repeat = (~F.col("_first")
+              & F.col("_p_pos").eqNullSafe(F.col("current_position"))
+              & F.col("_p_at").eqNullSafe(F.col("updated_at"))
+              & F.col("_p_ing").eqNullSafe(F.col("ingested_at")))
+    prev_position = F.when(~F.col("_first"), F.col("_p_pos")).otherwise(F.col("_carry_position"))
     same_run = F.coalesce(F.col("current_position") == prev_position, F.lit(False))
     heads = obs.where(~repeat & ~same_run).select("video_id", "_bucket", "current_position",
                                                    "updated_at", "ingested_at")
 
     head = F.struct(F.col("current_position").alias("position"), F.col("updated_at").alias("at"))
-    heads = heads.withColumn("_prev_head", F.lag(head).over(in_bucket))
+    heads = heads.withColumn("_prev_head", F.lag(head).over(in_bucket)).withColumn("_last", is_last)
     carry2 = _carry_from_previous_bucket(heads, head, "_carry_head")
     heads = heads.join(carry2, ["video_id", "_bucket"], "left")
     prev_head = F.coalesce(F.col("_prev_head"), F.col("_carry_head"))
