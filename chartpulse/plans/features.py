@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartpulse.ml import features as fx
 from chartpulse.operators import multimodal as mm
 from chartpulse.operators import ranks
-from chartpulse.plans.modelling import MODEL_INPUTS, modelling_frame
+from chartpulse.plans.modelling import MODEL_INPUTS, modelling_frame, stored_modelling_table
 from chartpulse.schemas import CHANNEL_COUNTS
 from chartpulse.session import ensure_utc
 from chartpulse.sources.sinks import store
@@ -19,12 +19,12 @@ DYNAMICS_FOR_SCORING = ("total_hours", "total_rise_steps", "total_fall_steps")
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the modelling table, exact per label value."""
-    return fx.stratified_split(modelling_frame(spark, data_dir))
+    return fx.stratified_split(stored_modelling_table(spark, data_dir))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled, standardised counts and title elements plus the one-hot category, fitted on all rows."""
-    table = modelling_frame(spark, data_dir).cache()
+    table = stored_modelling_table(spark, data_dir)
     prep = fx.FeaturePreprocessor(scalarCols=list(CHANNEL_COUNTS), vectorCols=["title_emb"],
                                   categoricalCol="category_id").fit(table)
     out = table.select("video_id", prep.feature_array().alias("features"))
@@ -33,7 +33,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top min(50, rows) principal components of the standardised title vectors."""
-    table = modelling_frame(spark, data_dir).cache()
+    table = stored_modelling_table(spark, data_dir)
     prep = fx.FeaturePreprocessor(vectorCols=["title_emb"]).fit(table)
     scaled = table.select("video_id", prep.feature_array().alias("title_std")).cache()
     n = scaled.count()
@@ -96,7 +96,8 @@ def scoring_training_frame(spark: SparkSession, data_dir: str,
                  .select(*mm.MODELLING_COLUMNS, "thumbnail_cluster", "pca1", "pca2", *DYNAMICS_FOR_SCORING))
 
 
-def scoring_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring training table, written."""
-    return store(scoring_training_frame(spark, data_dir), "scoring_training_table")
+def scoring_training_table(spark: SparkSession, data_dir: str,
+                           model: fx.ImageFeatures | None = None) -> DataFrame:
+    """The scoring training table, written once and read back."""
+    return store(scoring_training_frame(spark, data_dir, model), "scoring_training_table")
 

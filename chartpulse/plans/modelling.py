@@ -28,6 +28,15 @@ def modelling_frame(spark: SparkSession, data_dir: str,
     return mm.build_modelling_table(stats, videos, images, titles, channels, snapshots, counts=counts)
 
 
+def stored_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table written once to the checkpoint folder and read back.
+
+    Jobs that make several passes (splits, exact medians, fitting) read this
+    copy, so the raw observations are scanned and windowed once per job.
+    """
+    return store(modelling_frame(spark, data_dir), "modelling_table")
+
+
 def _visual(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The visual table and the rank history it came from."""
     ensure_utc(spark)
@@ -72,11 +81,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.feature_defaults(modelling_frame(spark, data_dir))
+    return quality.feature_defaults(stored_modelling_table(spark, data_dir))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.approx_feature_medians(modelling_frame(spark, data_dir))
+    return quality.approx_feature_medians(stored_modelling_table(spark, data_dir))
 
 
 def _cluster_input(spark: SparkSession, data_dir: str) -> DataFrame:
