@@ -9,9 +9,10 @@ run before and when that previous run began.
 
 Scale: one video may hold a large share of all observations (a video that stays
 on the chart for months). A plain window over ``video_id`` would put that whole
-video in one task, so the run detection works on (video, time bucket) window
-partitions and hands each bucket the last row of the video's previous bucket
-through a small per-bucket summary. Whole-row repeats sit next to each other in
+video in one task, so the run detection works on (video, time slice) window
+partitions, with each video's slice width chosen from its row count so a slice
+holds a bounded number of rows, and hands each slice the last row of the
+video's previous slice through a small per-slice summary. Whole-row repeats sit next to each other in
 observation order, so they are removed by comparing each row with the one
 before it, in the same window and without a separate shuffle.
 """
@@ -52,6 +53,32 @@ def _time_bucket(updated: Column, bucket_seconds: int) -> Column:
                       F.lit(_NULL_BUCKET).cast("long"))
 
 
+def with_time_buckets(obs: DataFrame, bucket_seconds: int | None = None,
+                      target_rows: int = 1_000_000, min_seconds: int = 3_600) -> DataFrame:
+    """Add ``_bucket``: a time slice of each video, ordered like observation time.
+
+    With ``bucket_seconds`` every video is cut into slices of that width. With
+    ``bucket_seconds=None`` the width is chosen per video from its row count and
+    time span so that a slice holds about ``target_rows`` rows (never narrower
+    than ``min_seconds``): a video with a third of all rows is cut into as many
+    slices as it needs, while small videos stay in one slice. Observations
+    without a time form the last slice.
+    """
+    if bucket_seconds is not None:
+        return obs.withColumn("_bucket", _time_bucket(F.col("updated_at"), bucket_seconds))
+    micros = F.unix_micros(F.col("updated_at"))
+    per_video = obs.groupBy("video_id").agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
+                                            F.max(micros).alias("_hi"))
+    span = F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)) + F.lit(1)
+    width = F.greatest(F.lit(int(min_seconds) * 1_000_000),
+                       F.ceil(span.cast("double") * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
+    widths = per_video.select("video_id", width.alias("_width"))
+    return (obs.join(widths, "video_id")
+               .withColumn("_bucket", F.coalesce(F.floor(micros / F.col("_width")).cast("long"),
+                                                 F.lit(_NULL_BUCKET).cast("long")))
+               .drop("_width"))
+
+
 def _carry_from_previous_bucket(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Per (video_id, _bucket): ``value`` on the last row of the video's previous bucket.
 
@@ -66,18 +93,18 @@ def _carry_from_previous_bucket(df: DataFrame, value: Column, name: str) -> Data
     return last.select("video_id", "_bucket", F.lag("_v").over(w).alias(name))
 
 
-def change_history(stats: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def change_history(stats: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Rank changes of every video, without titles.
 
     Columns: video_id, change_timestamp, new_position, previous_position,
     previous_timestamp and ``_ingested_at`` (the ingest time of the change's
     first row, kept so later steps can order changes exactly as observations).
-    One scan and one shuffle by (video, bucket) feed both windows; the
-    per-bucket hand-over rows are small side tables joined back.
+    One shuffle by (video, bucket) feeds both windows; the per-bucket
+    hand-over rows are small side tables joined back. ``bucket_seconds=None``
+    sizes the buckets per video (see ``with_time_buckets``).
     """
-    obs = (stats.select("video_id", "current_position", "updated_at", "ingested_at")
-                .where(F.col("video_id").isNotNull())
-                .withColumn("_bucket", _time_bucket(F.col("updated_at"), bucket_seconds)))
+    obs = with_time_buckets(stats.select("video_id", "current_position", "updated_at", "ingested_at")
+                                 .where(F.col("video_id").isNotNull()), bucket_seconds)
     in_bucket = Window.partitionBy("video_id", "_bucket").orderBy(*observation_order())
     is_last = F.lead(F.lit(1)).over(in_bucket).isNull()
 
@@ -130,7 +157,7 @@ def attach_titles(df: DataFrame, videos: DataFrame) -> DataFrame:
               .drop("_title"))
 
 
-def position_changes(stats: DataFrame, videos: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def position_changes(stats: DataFrame, videos: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """One row per rank change with the previous rank and the hours it was held."""
     changes = attach_titles(change_history(stats, bucket_seconds), videos)
     return changes.select(
@@ -246,15 +273,14 @@ def trend_series(stats: DataFrame, videos: DataFrame) -> DataFrame:
                                                 points.alias("points"))
 
 
-def trend_series_points(stats: DataFrame) -> DataFrame:
+def trend_series_points(stats: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Long form of ``trend_series``: one row per point with its 0-based index within the video.
 
     The index comes from per-(video, bucket) row numbers plus the counts of the
     video's earlier buckets, so no task ever holds a whole video.
     """
-    obs = (stats.select("video_id", "updated_at", "ingested_at", "current_position")
-                .where(F.col("video_id").isNotNull())
-                .withColumn("_bucket", _time_bucket(F.col("updated_at"), 86_400)))
+    obs = with_time_buckets(stats.select("video_id", "updated_at", "ingested_at", "current_position")
+                                 .where(F.col("video_id").isNotNull()), bucket_seconds)
     w = Window.partitionBy("video_id", "_bucket").orderBy(*observation_order())
     obs = obs.withColumn("_rn", F.row_number().over(w))
     counts = obs.groupBy("video_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))

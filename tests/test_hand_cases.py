@@ -61,7 +61,7 @@ def test_position_changes_hand_case(rank_input):
     assert sorted(got, key=lambda r: (r[0], r[1])) == want
 
 
-@pytest.mark.parametrize("bucket_seconds", [3600, 86_400, 10_000_000])
+@pytest.mark.parametrize("bucket_seconds", [3600, 86_400, 10_000_000, None])
 def test_targets_hand_case_any_bucket_width(rank_input, bucket_seconds):
     stats, _ = rank_input
     got = {r["video_id"]: (r["start_position"], r["end_position"], r["peak_position"], r["trend_duration"],
@@ -164,3 +164,19 @@ def test_request_validation(spark):
     assert not got[2]["is_valid"] and "title" in got[2]["reason"]
     assert not got[3]["is_valid"] and "image type" in got[3]["reason"]
     assert "negative" in got[4]["reason"] and "missing" in got[4]["reason"]
+
+
+def test_adaptive_buckets_split_a_long_video(spark):
+    # Made-up history: one video polled 2,000 times, rank cycling, plus a short one.
+    start = dt.datetime(2025, 1, 1)
+    rows = [("hot", 1 + (i // 7) % 5, start + dt.timedelta(minutes=30 * i), None, None, None,
+             start + dt.timedelta(minutes=30 * i + 1)) for i in range(2000)]
+    rows += [("cold", p, start + dt.timedelta(hours=h), None, None, None, start + dt.timedelta(hours=h))
+             for h, p in ((0, 9), (5, 4), (9, 4))]
+    stats = spark.createDataFrame(rows, VIDEO_STATS)
+    tagged = ranks.with_time_buckets(stats, None, target_rows=100)
+    per = {r["video_id"]: r["n"] for r in tagged.groupBy("video_id").agg(F.count_distinct("_bucket").alias("n")).collect()}
+    assert per["hot"] >= 15 and per["cold"] == 1
+    fixed = ranks.change_history(stats, 86_400)
+    adaptive = ranks.change_history(stats, None)
+    assert sorted(fixed.collect()) == sorted(adaptive.collect())
