@@ -88,14 +88,15 @@ def exact_medians(long_df: DataFrame, key: str = "feature", value: str = "value"
     misses the middle ranks (which its error bound rules out), that key falls
     back to sorting all of its values. Keys without non-NULL values get NULL.
     """
-    keys = long_df.select(key).distinct()
-    vals = long_df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(key, value)
+    clean = long_df.select(key, F.when(~F.isnan(F.col(value)), F.col(value)).alias(value))
+    vals = clean.where(F.col(value).isNotNull())
     qs = F.percentile_approx(value, F.array(F.lit(0.5 - margin), F.lit(0.5 + margin)), accuracy)
-    bracket = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), qs.alias("_q"))
+    # Every key appears here (count and sketch skip NULLs), so no separate key list is needed.
+    bracket = clean.groupBy(key).agg(F.count(value).alias("_n"), qs.alias("_q"))
     lo, hi = F.col("_q")[0], F.col("_q")[1]
     k1 = F.floor((F.col("_n") - 1) / 2).cast("long")
     k2 = F.floor(F.col("_n") / 2).cast("long")
-    counted = (vals.join(bracket, key)
+    counted = (vals.join(bracket.where(F.col("_n") > 0), key)
                    .groupBy(key, "_n", "_q")
                    .agg(F.count_if(F.col(value) < lo).alias("_below"),
                         F.count_if((F.col(value) >= lo) & (F.col(value) <= hi)).alias("_inside")))
@@ -111,7 +112,7 @@ def exact_medians(long_df: DataFrame, key: str = "feature", value: str = "value"
     ranked = cand.select(key, value, "_k1", "_k2", rank.alias("_r"))
     med = (ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
                  .groupBy(key).agg(F.avg(value).alias("median")))
-    return keys.join(med, key, "left")
+    return bracket.select(key).join(med, key, "left")
 
 
 def approx_medians(long_df: DataFrame, key: str = "feature", value: str = "value",
@@ -120,10 +121,8 @@ def approx_medians(long_df: DataFrame, key: str = "feature", value: str = "value
 
     The result is one of the key's values, with rank error at most n/accuracy.
     """
-    keys = long_df.select(key).distinct()
-    vals = long_df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    med = vals.groupBy(key).agg(F.percentile_approx(value, 0.5, accuracy).alias("approx_median"))
-    return keys.join(med, key, "left")
+    clean = long_df.select(key, F.when(~F.isnan(F.col(value)), F.col(value)).alias(value))
+    return clean.groupBy(key).agg(F.percentile_approx(value, 0.5, accuracy).alias("approx_median"))
 
 
 def mode_value(df: DataFrame, column: str) -> DataFrame:
