@@ -36,17 +36,23 @@ def thumbnail_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thumbnails_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed videos without an image; written, with the count logged."""
     stats = read_table(spark, data_dir, "video_stats")
-    return th.thumbnails_missing(stats, _images(spark, data_dir))
+    return store(th.thumbnails_missing(stats, _images(spark, data_dir)), "thumbnails_missing")
 
 
 def thumbnails_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images of videos never observed; written, with the count logged."""
     stats = read_table(spark, data_dir, "video_stats")
-    return th.thumbnails_extra(stats, _images(spark, data_dir))
+    return store(th.thumbnails_extra(stats, _images(spark, data_dir)), "thumbnails_extra")
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rq.request_validation(read_table(spark, data_dir, "score_requests"))
+    """Validity and reason per request; invalid requests are also written to a quarantine table."""
+    checked = store(rq.request_validation(read_table(spark, data_dir, "score_requests")), "request_validation")
+    bad = checked.where(~F.col("is_valid")).select("request_id", "reason")
+    store(read_table(spark, data_dir, "score_requests").join(bad, "request_id"), "quarantined_requests")
+    return checked
 
 
 # ---------------------------------------------------------------------------
