@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -44,8 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory). On a cluster this must be a shared file system visible to every
-    executor. Only when nothing is configured (a local run or a test) a fresh
-    folder is created and registered as the checkpoint directory.
+    executor; a cluster session without it is refused. Only a local session
+    with nothing configured (a laptop run or a test) gets a fresh folder,
+    registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir()
@@ -54,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if configured:
             sc.setCheckpointDir(configured)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="chartpulse-")
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
