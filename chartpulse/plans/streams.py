@@ -52,8 +52,8 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests as they arrive, each once; the model is fitted and saved before the stream starts."""
     ensure_utc(spark)
     folder = run_folder(spark, "request_stream")
-    pipeline, names, _, train, _ = fit_scoring_model(spark, data_dir, grid=None)
-    save_scoring_model(spark, pipeline, names, train, f"{folder}/model_bundle")
+    pipeline, names, _, _, _ = fit_scoring_model(spark, data_dir, grid=None)
+    save_scoring_model(spark, pipeline, names, f"{folder}/model_bundle")
     writer = ScoredRequestWriter(f"{folder}/model_bundle/model", f"{folder}/scored")
     stream = spark.readStream.schema(SCORE_REQUESTS).parquet(st.stream_path(data_dir, "score_requests"))
     query = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", f"{folder}/_checkpoint")
