@@ -38,7 +38,7 @@ def title_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = table.select("video_id", prep.feature_array().alias("title_std")).cache()
     n = scaled.count()
     pca = fx.OrientedPCA("title_std", min(50, n), center=False).fit(scaled)
-    return store(scaled.select("video_id", pca.projection().alias("title_pcs")), "title_pca")
+    return store(pca.transform(scaled, "title_pcs").select("video_id", "title_pcs"), "title_pca")
 
 
 def _image_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,7 @@ def thumbnail_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """pca1 and pca2 of the centred image vectors, axes oriented by their largest loading."""
     images = _image_vectors(spark, data_dir).cache()
     pca = fx.OrientedPCA("image_emb", 2, center=True).fit(images)
-    proj = pca.projection()
-    pcs = images.select("video_id", proj.alias("_p"))
+    pcs = pca.transform(images, "_p")
     return pcs.select("video_id", F.col("_p")[0].alias("pca1"),
                       F.coalesce(F.col("_p")[1], F.lit(0.0)).alias("pca2"))
 
