@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartpulse.operators import channels as ch
 from chartpulse.operators import ranks
 
-log = logging.getLogger(__name__)
-
 MERGED_COLUMNS = [
     "video_id", "title", "start_position", "end_position", "image_emb", "title_emb", "channel_id",
     "category_id", "video_published_at", "channel_main_title", "channel_published_at", "channel_country",
