@@ -10,7 +10,8 @@ Two kinds of encoder are offered:
   pretrained network.
 * ``OnnxTitleEncoder``: runs a user-supplied ONNX text encoder with its
   tokenizer file inside an Arrow-batched pandas UDF, loading the model once per
-  Python worker and pooling token states by the ``cls`` or ``mean`` rule.
+  Python worker, pooling token states by the ``cls`` or ``mean`` rule and
+  averaging over windows of long texts.
 """
 
 from __future__ import annotations
@@ -103,7 +104,9 @@ class OnnxTitleEncoder:
     """A user-supplied ONNX text encoder and its ``tokenizers`` JSON file, run in Arrow batches.
 
     The model is loaded once per Python worker (iterator UDF). Inputs are the
-    cleaned titles, cut to ``max_tokens`` tokens; blank titles give zeros.
+    cleaned titles; a text longer than ``max_tokens`` tokens is encoded in
+    windows whose vectors are averaged, so no text is cut. Blank titles give
+    zeros.
     """
 
     def __init__(self, model_path: str, tokenizer_path: str, strategy: str = "mean", max_tokens: int = 512,
@@ -122,28 +125,42 @@ class OnnxTitleEncoder:
             from tokenizers import Tokenizer
             session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
             tok = Tokenizer.from_file(tok_path)
-            tok.enable_truncation(max_tokens)
-            tok.enable_padding()
             names = {i.name for i in session.get_inputs()}
+
+            def pooled(windows: list[list[int]]) -> np.ndarray:
+                width = max(len(w) for w in windows)
+                ids = np.zeros((len(windows), width), dtype=np.int64)
+                mask = np.zeros((len(windows), width), dtype=np.int64)
+                for j, w in enumerate(windows):
+                    ids[j, :len(w)] = w
+                    mask[j, :len(w)] = 1
+                feed = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+                states = session.run(None, {k: v for k, v in feed.items() if k in names})[0]
+                if strategy == "cls":
+                    return states[:, 0, :]
+                m = mask[..., None].astype(np.float32)
+                return (states * m).sum(axis=1) / np.maximum(m.sum(axis=1), 1e-9)
+
             for texts in batches:
                 result = [np.zeros(dim, dtype=np.float32).tolist()] * len(texts)
-                idx = [i for i, t in enumerate(texts) if isinstance(t, str) and t.strip()]
-                for start in range(0, len(idx), batch):
-                    chunk = idx[start:start + batch]
-                    enc = tok.encode_batch([texts.iloc[i] for i in chunk])
-                    ids = np.array([e.ids for e in enc], dtype=np.int64)
-                    mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-                    feed = {"input_ids": ids, "attention_mask": mask}
-                    if "token_type_ids" in names:
-                        feed["token_type_ids"] = np.zeros_like(ids)
-                    states = session.run(None, {k: v for k, v in feed.items() if k in names})[0]
-                    if strategy == "cls":
-                        pooled = states[:, 0, :]
-                    else:
-                        m = mask[..., None].astype(np.float32)
-                        pooled = (states * m).sum(axis=1) / np.maximum(m.sum(axis=1), 1e-9)
-                    for j, i in enumerate(chunk):
-                        result[i] = pooled[j].astype(np.float32).tolist()
+                todo = [i for i, t in enumerate(texts) if isinstance(t, str) and t.strip()]
+                # Long texts are cut into windows of max_tokens; every window is encoded and the
+                # window vectors are averaged by token count, so the whole text counts.
+                windows, owners, sizes = [], [], []
+                for i in todo:
+                    ids = tok.encode(texts.iloc[i]).ids
+                    for a in range(0, len(ids), max_tokens):
+                        windows.append(ids[a:a + max_tokens])
+                        owners.append(i)
+                        sizes.append(len(ids[a:a + max_tokens]))
+                vectors = [pooled(windows[a:a + batch]) for a in range(0, len(windows), batch)]
+                flat = np.vstack(vectors) if vectors else np.zeros((0, dim), dtype=np.float32)
+                acc: dict[int, tuple[np.ndarray, int]] = {}
+                for vec, owner, size in zip(flat, owners, sizes):
+                    total, count = acc.get(owner, (np.zeros_like(vec), 0))
+                    acc[owner] = (total + vec * size, count + size)
+                for owner, (total, count) in acc.items():
+                    result[owner] = (total / max(count, 1)).astype(np.float32).tolist()
                 yield pd.Series(result)
 
         return F.pandas_udf(run, T.ArrayType(T.FloatType()))
