@@ -326,3 +326,30 @@ def observation_quality(stats: DataFrame) -> DataFrame:
     return report.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
                            ("total_rows", "distinct_rows", "distinct_videos", "null_position_rows",
                             "null_time_rows", "conflicting_time_pairs")])
+
+
+# Rank bands for time-in-band reports: (name, best rank, worst rank) in chart order.
+RANK_BANDS = (("top_10", 1, 10), ("11_50", 11, 50), ("51_200", 51, 200))
+
+
+def rank_band(position: Column) -> Column:
+    """Band name of a rank; 'unranked' when the rank is NULL, 'other' outside every band."""
+    expr = F.when(position.isNull(), F.lit("unranked"))
+    for name, lo, hi in RANK_BANDS:
+        expr = expr.when((position >= lo) & (position <= hi), F.lit(name))
+    return expr.otherwise(F.lit("other"))
+
+
+def rank_band_hours(history: DataFrame) -> DataFrame:
+    """Per video and rank band: hours spent there over completed runs, and how many runs.
+
+    Each change closes the run before it, which held ``previous_position`` from
+    ``previous_timestamp`` to ``change_timestamp``; a video's last run has no
+    end yet and is not counted. Hours are summed as whole microseconds.
+    """
+    micros = F.unix_micros(F.col("change_timestamp")) - F.unix_micros(F.col("previous_timestamp"))
+    per = (history.withColumn("band", rank_band(F.col("previous_position")))
+                  .groupBy("video_id", "band")
+                  .agg(F.sum(micros).alias("_micros"), F.count(F.lit(1)).alias("runs")))
+    return per.select("video_id", "band", (F.col("_micros") / F.lit(float(HOUR_MICROS))).alias("hours"),
+                      F.col("runs").cast("long"))

@@ -66,6 +66,12 @@ def series_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.series_labels(stats, videos)
 
 
+def rank_band_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each video held ranks in the top 10, 11-50, 51-200 or unranked, over completed runs."""
+    stats, _ = _stats_videos(spark, data_dir)
+    return ranks.rank_band_hours(ranks.change_history(stats))
+
+
 def observation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     stats, _ = _stats_videos(spark, data_dir)
     return ranks.observation_quality(stats)
@@ -337,3 +343,15 @@ SELECT video_id,
        updated_at, current_position
 FROM video_stats WHERE video_id IS NOT NULL
 """
+
+RANK_BAND_HOURS_SQL = "WITH" + CHANGES_CTE + """
+SELECT video_id,
+       CASE WHEN previous_position IS NULL THEN 'unranked'
+            WHEN previous_position BETWEEN 1 AND 10 THEN 'top_10'
+            WHEN previous_position BETWEEN 11 AND 50 THEN '11_50'
+            WHEN previous_position BETWEEN 51 AND 200 THEN '51_200'
+            ELSE 'other' END AS band,
+       sum(epoch_us(change_timestamp) - epoch_us(previous_timestamp)) / 3600000000.0 AS hours,
+       CAST(count(*) AS BIGINT) AS runs
+FROM changes GROUP BY 1, 2
+"""

@@ -78,6 +78,15 @@ def test_dynamics_hand_case(rank_input):
     assert a["avg_rise_speed"] == pytest.approx(22 / 48) and a["avg_fall_speed"] == pytest.approx(7 / 48)
 
 
+def test_rank_band_hours_hand_case(rank_input):
+    stats, _ = rank_input
+    got = {(r["video_id"], r["band"]): (r["hours"], r["runs"])
+           for r in ranks.rank_band_hours(ranks.change_history(stats)).collect()}
+    assert got[("A", "11_50")] == (48.0, 2) and got[("A", "top_10")] == (48.0, 1)
+    assert got[("F", "unranked")] == (2.0, 2) and got[("F", "11_50")] == (1.0, 1)
+    assert ("C", "top_10") not in got
+
+
 def test_series_and_labels(rank_input):
     stats, videos = rank_input
     series = {r["video_id"]: r for r in ranks.trend_series(stats, videos).collect()}

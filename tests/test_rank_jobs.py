@@ -15,6 +15,7 @@ CASES = [
     ("trend_series_points", jobs.trend_series_points, jobs.TREND_SERIES_POINTS_SQL),
     ("series_labels", jobs.series_labels, jobs.SERIES_LABELS_SQL),
     ("observation_quality", jobs.observation_quality, jobs.OBSERVATION_QUALITY_SQL),
+    ("rank_band_hours", jobs.rank_band_hours, jobs.RANK_BAND_HOURS_SQL),
     ("baseline_accuracy", jobs.baseline_accuracy, jobs.BASELINE_ACCURACY_SQL),
     ("baseline_confusion_matrix", jobs.baseline_confusion_matrix, jobs.BASELINE_CONFUSION_MATRIX_SQL),
     ("baseline_classification_report", jobs.baseline_classification_report,
