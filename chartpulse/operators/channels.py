@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartpulse.functions.times import channel_age_days
+from chartpulse.operators.sequences import with_previous
 
 _RENAMES = [("view_count", "channel_total_view_count"), ("subscriber_count", "channel_subscriber_count"),
             ("video_count", "channel_total_video_count"), ("timestamp", "channel_stats_timestamp")]
@@ -76,3 +77,35 @@ def channel_features(channels: DataFrame, latest: DataFrame, as_of: dt.datetime
         channel_age_days(F.col("channel_published_at"), as_of).alias("channel_age_days"),
         per_subscriber("channel_total_view_count").alias("channel_views_per_subscriber"),
         per_subscriber("channel_total_video_count").alias("channel_videos_per_subscriber"))
+
+
+DAY_SECONDS = 86_400.0
+
+
+def channel_growth(log: DataFrame) -> DataFrame:
+    """Per channel and snapshot: change since the previous snapshot and the change per day.
+
+    Snapshots without a time are ignored and whole-row repeats count once.
+    Snapshots are ordered by time, then by subscribers, views and videos (NULL
+    first), so ties at one time are ordered the same way on every run. The first
+    snapshot of a channel has NULL changes; a per-day rate is NULL when no time
+    passed between the two snapshots.
+    """
+    timed = _timed(log).distinct()
+    order = [F.col("timestamp").asc(), F.col("subscriber_count").asc_nulls_first(),
+             F.col("view_count").asc(), F.col("video_count").asc()]
+    paired = with_previous(timed, "channel_id", "timestamp", order,
+                           ["timestamp", "subscriber_count", "view_count", "video_count"])
+    days = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("previous_timestamp"))) / F.lit(DAY_SECONDS * 1e6)
+
+    def per_day(delta):
+        return F.when(days > 0, delta.cast("double") / days)
+
+    d_subs = F.col("subscriber_count") - F.col("previous_subscriber_count")
+    d_views = F.col("view_count") - F.col("previous_view_count")
+    d_videos = F.col("video_count") - F.col("previous_video_count")
+    return paired.select(
+        "channel_id", F.col("timestamp").alias("snapshot_timestamp"), "previous_timestamp",
+        d_subs.alias("subscriber_change"), d_views.alias("view_change"), d_videos.alias("video_change"),
+        per_day(d_subs).alias("subscribers_per_day"), per_day(d_views).alias("views_per_day"),
+        per_day(d_videos).alias("videos_per_day"))

@@ -38,6 +38,12 @@ def channel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(ch.channel_features(channels, ch.latest_channel_stats(log)), "channel_features")
 
 
+def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each channel's counters between consecutive snapshots, in total and per day."""
+    (log,) = _read(spark, data_dir, "channel_statistics_log")
+    return ch.channel_growth(log)
+
+
 def channel_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stats, videos, log = _read(spark, data_dir, "video_stats", "videos", "channel_statistics_log")
     targets = ranks.video_targets(ranks.change_history(stats))
@@ -133,3 +139,30 @@ SELECT v.category_id, CAST(count(*) AS BIGINT) AS charted_videos,
 FROM video_targets t JOIN videos v ON v.video_id = t.video_id
 GROUP BY v.category_id
 """
+
+CHANNEL_GROWTH_SQL = """
+WITH timed AS (
+  SELECT DISTINCT channel_id, view_count, subscriber_count, video_count, "timestamp"
+  FROM channel_statistics_log WHERE "timestamp" IS NOT NULL AND channel_id IS NOT NULL
+),
+paired AS (
+  SELECT *,
+         lag("timestamp") OVER w AS previous_timestamp, lag(subscriber_count) OVER w AS ps,
+         lag(view_count) OVER w AS pv, lag(video_count) OVER w AS pn
+  FROM timed
+  WINDOW w AS (PARTITION BY channel_id ORDER BY "timestamp", subscriber_count ASC NULLS FIRST,
+               view_count, video_count)
+)
+SELECT channel_id, "timestamp" AS snapshot_timestamp, previous_timestamp,
+       subscriber_count - ps AS subscriber_change, view_count - pv AS view_change, video_count - pn AS video_change,
+       CASE WHEN epoch_us("timestamp") - epoch_us(previous_timestamp) > 0
+            THEN (subscriber_count - ps) / ((epoch_us("timestamp") - epoch_us(previous_timestamp)) / 86400000000.0) END
+         AS subscribers_per_day,
+       CASE WHEN epoch_us("timestamp") - epoch_us(previous_timestamp) > 0
+            THEN (view_count - pv) / ((epoch_us("timestamp") - epoch_us(previous_timestamp)) / 86400000000.0) END
+         AS views_per_day,
+       CASE WHEN epoch_us("timestamp") - epoch_us(previous_timestamp) > 0
+            THEN (video_count - pn) / ((epoch_us("timestamp") - epoch_us(previous_timestamp)) / 86400000000.0) END
+         AS videos_per_day
+FROM paired
+"""

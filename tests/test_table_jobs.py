@@ -10,6 +10,7 @@ CASES = [
     ("latest_channel_stats_unique", channels.latest_channel_stats_unique, channels.LATEST_CHANNEL_STATS_UNIQUE_SQL),
     ("channel_age_days", channels.channel_age_days, channels.CHANNEL_AGE_DAYS_SQL),
     ("channel_features", channels.channel_features, channels.CHANNEL_FEATURES_SQL),
+    ("channel_growth", channels.channel_growth, channels.CHANNEL_GROWTH_SQL),
     ("channel_trend_summary", channels.channel_trend_summary, channels.CHANNEL_TREND_SUMMARY_SQL),
     ("category_trend_summary", channels.category_trend_summary, channels.CATEGORY_TREND_SUMMARY_SQL),
     ("clean_titles", media.clean_titles, media.CLEAN_TITLES_SQL),
