@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartpulse.functions.text import clean_title
+from chartpulse.session import ship_package
 
 DIM = 768
 
@@ -96,6 +97,7 @@ class ByteHistogramImageEncoder:
     """Normalised byte histograms of the file's three thirds (768 values); unreadable files give NULL."""
 
     def encode(self, df: DataFrame, content_col: str = "content", out_col: str = "image_emb") -> DataFrame:
+        ship_package(df.sparkSession)
         ok = F.coalesce(readable_image(F.col(content_col)), F.lit(False))
         return df.withColumn(out_col, F.when(ok, _histogram_udf(F.col(content_col))))
 
@@ -166,4 +168,5 @@ class OnnxTitleEncoder:
         return F.pandas_udf(run, T.ArrayType(T.FloatType()))
 
     def encode(self, df: DataFrame, title_col: str = "title", out_col: str = "title_emb") -> DataFrame:
+        ship_package(df.sparkSession)
         return df.withColumn(out_col, self._udf()(clean_title(F.col(title_col))))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +72,29 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``chartpulse`` importable in Python workers (once per application).
+
+    Stages that run Python on the executors (pandas UDFs, ``mapInPandas``)
+    unpickle functions of this package there, so the package is zipped and
+    added with ``addPyFile``; Spark distributes it to every executor. Harmless
+    when the package is already installed on the workers.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = run_folder(spark, "python-package")
+    if "://" in folder and not folder.startswith("file:"):
+        folder = tempfile.mkdtemp(prefix="chartpulse-package-")
+    target = os.path.join(folder.replace("file:", "", 1), "chartpulse.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

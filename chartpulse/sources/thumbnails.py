@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartpulse.session import ship_package
+
 FETCH_SCHEMA = "video_id string, url string, status int, content binary, error string"
 
 # A fetcher takes a URL and a timeout in seconds and returns (status, body).
@@ -45,6 +47,7 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher = http_fetch, timeout: float
                     rows.append((vid, url, None, None, f"{type(exc).__name__}: {exc}"[:500]))
             yield pd.DataFrame(rows, columns=["video_id", "url", "status", "content", "error"])
 
+    ship_package(urls.sparkSession)
     return urls.select("video_id", "thumbnail_maxres").mapInPandas(run, FETCH_SCHEMA)
 
 
@@ -89,6 +92,7 @@ def import_folder(spark: SparkSession, folder: str, extension: str = ".jpg") ->
                     data.append(fh.read())
             yield pd.DataFrame({"video_id": [n.split(".", 1)[0] for n in pdf["file_name"]], "content": data})
 
+    ship_package(spark)
     return paths.mapInPandas(read, "video_id string, content binary")
 
 
@@ -100,4 +104,5 @@ def export_folder(images: DataFrame, folder: str, extension: str = ".jpg") -> No
             with open(os.path.join(folder, f"{row['video_id']}{extension}"), "wb") as fh:
                 fh.write(bytes(row["content"] or b""))
 
+    ship_package(images.sparkSession)
     images.foreachPartition(write)
