@@ -31,6 +31,7 @@ def parse_utc_text(col: Column) -> Column:
 
 
 def as_of_literal(as_of: dt.datetime | None = None) -> Column:
+    """The reference instant as a timestamp column (UTC); defaults to 2025-03-01 00:00."""
     value = as_of or DEFAULT_AS_OF
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)

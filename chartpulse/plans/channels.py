@@ -18,16 +18,19 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def latest_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's snapshots at its latest time, ties kept."""
     (log,) = _read(spark, data_dir, "channel_statistics_log")
     return ch.latest_channel_stats(log)
 
 
 def latest_channel_stats_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One latest snapshot per channel, for joins that must not multiply videos."""
     (log,) = _read(spark, data_dir, "channel_statistics_log")
     return ch.latest_channel_stats_unique(log)
 
 
 def channel_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's creation text and its age in whole days on 2025-03-01."""
     (channels,) = _read(spark, data_dir, "channels")
     return ch.channel_ages(channels)
 
@@ -45,12 +48,14 @@ def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: charted videos, top-10 videos, best peak and latest subscribers."""
     stats, videos, log = _read(spark, data_dir, "video_stats", "videos", "channel_statistics_log")
     targets = ranks.video_targets(ranks.change_history(stats))
     return summaries.channel_trend_summary(targets, videos, ch.latest_channel_stats_unique(log))
 
 
 def category_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: charted videos, top-10 count and share, mean peak and changes."""
     stats, videos = _read(spark, data_dir, "video_stats", "videos")
     targets = ranks.video_targets(ranks.change_history(stats))
     return summaries.category_trend_summary(targets, videos)

@@ -22,6 +22,7 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def downloadable_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos whose thumbnail URL is present and not blank."""
     return th.downloadable_thumbnails(read_table(spark, data_dir, "videos"))
 
 

@@ -69,22 +69,27 @@ def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every modelling-table column."""
     return quality.null_profile(modelling_frame(spark, data_dir))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per top-10 label value of the modelling table."""
     return quality.label_distribution(modelling_frame(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'pos' and 'balanced' class weights of the modelling table."""
     return quality.class_weights(modelling_frame(spark, data_dir))
 
 
 def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact medians of the numeric features and the most frequent category, kept for scoring."""
     return quality.feature_defaults(stored_modelling_table(spark, data_dir))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based medians of the numeric features for very large tables."""
     return quality.approx_feature_medians(stored_modelling_table(spark, data_dir))
 
 
@@ -101,6 +106,7 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster summary plus a grand-total row over all videos."""
     return summaries.cluster_report(_cluster_input(spark, data_dir))
 
 

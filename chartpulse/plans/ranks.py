@@ -31,26 +31,31 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation with its video's title."""
     stats, videos = _stats_videos(spark, data_dir)
     return ranks.rank_history(stats, videos)
 
 
 def video_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end and best rank, changes, days to peak and top-10 label per video that moved."""
     stats, _ = _stats_videos(spark, data_dir)
     return ranks.video_targets(ranks.change_history(stats))
 
 
 def trend_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and first and last rank of each video that moved."""
     stats, videos = _stats_videos(spark, data_dir)
     return ranks.trend_endpoints(ranks.change_history(stats), videos)
 
 
 def trend_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net climb, hours, hourly change, rise and fall steps and speeds per video that moved."""
     stats, _ = _stats_videos(spark, data_dir)
     return ranks.trend_dynamics(ranks.change_history(stats))
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-ordered rank series of each video observed at least twice."""
     stats, videos = _stats_videos(spark, data_dir)
     return ranks.trend_series(stats, videos)
 
@@ -62,6 +67,7 @@ def trend_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart caption and file-safe stem per observed video."""
     stats, videos = _stats_videos(spark, data_dir)
     return ranks.series_labels(stats, videos)
 
@@ -73,6 +79,7 @@ def rank_band_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row health report of the raw observations."""
     stats, _ = _stats_videos(spark, data_dir)
     return ranks.observation_quality(stats)
 
@@ -83,22 +90,27 @@ def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the entry-rank baseline score at predicting the top-10 label."""
     return ev.accuracy(_baseline(spark, data_dir))
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual versus predicted counts of the entry-rank baseline."""
     return ev.confusion_matrix(_baseline(spark, data_dir))
 
 
 def baseline_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall and F1 of the entry-rank baseline."""
     return ev.classification_report(_baseline(spark, data_dir))
 
 
 def baseline_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the entry-rank baseline at every score."""
     return ev.roc_curve(_baseline(spark, data_dir))
 
 
 def baseline_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the entry-rank baseline."""
     return ev.roc_auc(_baseline(spark, data_dir))
 
 

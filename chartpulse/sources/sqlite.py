@@ -24,6 +24,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
 class RowidRange(InputPartition):
+    """One task's slice of a table: rowids from ``low`` to ``high``."""
+
     def __init__(self, low: int, high: int):
         super().__init__((low, high))
         self.low, self.high = low, high
@@ -34,6 +36,8 @@ def _quote(name: str) -> str:
 
 
 class SqliteReader(DataSourceReader):
+    """Reads one rowid slice per partition with a read-only connection."""
+
     def __init__(self, options: dict, schema: T.StructType):
         self.path = options["path"]
         self.table = options["table"]
@@ -75,6 +79,7 @@ class SqliteSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the ``sqlite`` format with the session."""
     spark.dataSource.register(SqliteSource)
 
 

@@ -17,6 +17,7 @@ class EmptyInputError(ValueError):
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -51,6 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables read by name with their declared schemas."""
     return [read_table(spark, data_dir, n) for n in names]
 
 

@@ -52,6 +52,7 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher = http_fetch, timeout: float
 
 
 def stored_images(spark: SparkSession, store: str) -> DataFrame | None:
+    """The image table already stored under ``store``, or None."""
     try:
         return spark.read.parquet(f"{store}/images")
     except AnalysisException:

@@ -47,6 +47,7 @@ def stream_path(data_dir: str, name: str) -> str:
 
 
 def bucket_of(col: str, buckets: int) -> F.Column:
+    """Hash bucket of a key column, 0..buckets-1."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
