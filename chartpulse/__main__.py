@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files chartpulse.zip -m chartpulse position_changes /data/chart --output /out/changes
+    spark-submit --py-files chartpulse.zip chartpulse/__main__.py position_changes /data/chart --output /out/changes
     python -m chartpulse --list
 
 The session comes from ``SparkSession.builder`` (so ``spark-submit`` settings
