@@ -81,3 +81,19 @@ def test_order_and_partitioning_do_not_matter(spark, sf_mid):
     b = sorted(ranks.position_changes(stats.repartition(11).sortWithinPartitions("ingested_at"), videos).collect(),
                key=repr)
     assert a == b
+
+
+def test_long_series_matches_array_series(spark, odd_dir):
+    stats = spark.read.parquet(f"{odd_dir}/video_stats.parquet")
+    videos = spark.read.parquet(f"{odd_dir}/videos.parquet")
+    arrays = {r["video_id"]: [(p["updated_at"], p["current_position"]) for p in r["points"]]
+              for r in ranks.trend_series(stats, videos).collect()}
+    long = {}
+    for r in ranks.trend_series_points(stats, bucket_seconds=None).collect():
+        long.setdefault(r["video_id"], []).append((r["point_index"], r["updated_at"], r["current_position"]))
+    for vid, pts in long.items():
+        pts.sort(key=lambda p: p[0])
+        assert [p[0] for p in pts] == list(range(len(pts)))
+        if len(pts) >= 2:
+            assert [(p[1], p[2]) for p in pts] == arrays[vid]
+    assert set(arrays) == {v for v, pts in long.items() if len(pts) >= 2}
