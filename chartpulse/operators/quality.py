@@ -27,6 +27,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def label_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows and share per label value, NULL included as its own row."""
     per = df.groupBy(label).agg(F.count(F.lit(1)).alias("row_count"))
+    # One row per label value reaches this window, so a single partition is fine.
     total = F.sum("row_count").over(Window.partitionBy())
     return per.select(F.col(label).cast("int").alias(label), F.col("row_count").cast("long"),
                       (F.col("row_count") / total).cast("double").alias("share"))
