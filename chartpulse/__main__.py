@@ -4,7 +4,8 @@
     python -m chartpulse --list
 
 The session comes from ``SparkSession.builder`` (so ``spark-submit`` settings
-apply); the recommended settings are added where they are unset.
+apply) with the web UI off; the recommended settings are added where they are
+unset.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.job or not args.data_dir or args.job not in available:
         parser.error("give a job from --list and a data folder")
-    builder = SparkSession.builder.appName(f"chartpulse-{args.job}")
+    builder = SparkSession.builder.appName(f"chartpulse-{args.job}").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
