@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="chartpulse", description="Run a chartpulse job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--output", help="where to write the result (Parquet unless --format says otherwise)")
+    parser.add_argument("--output", help="new folder for the result (Parquet unless --format says otherwise)")
     parser.add_argument("--format", default="parquet", help="output format, e.g. parquet, csv, json")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
             spark.conf.set(key, value)
     result = available[args.job](spark, args.data_dir)
     if args.output:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", True).option("escape", '"')
         writer.save(args.output)

@@ -12,7 +12,7 @@ from chartpulse.session import run_folder
 log = logging.getLogger(__name__)
 
 
-def store(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite",
+def store(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "errorifexists",
           counts: dict[str, Observation] | None = None, path: str | None = None) -> DataFrame:
     """Write ``df`` as a table and return a DataFrame over the written files.
 
@@ -33,7 +33,10 @@ def store(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite
     return spark.read.format(fmt).load(target)
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a header CSV that round-trips quotes and line breaks (see ``sources.csv.scan_csv``)."""
+def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a header CSV that round-trips quotes and line breaks (see ``sources.csv.scan_csv``).
+
+    An existing ``path`` is left alone (the write fails) unless the caller asks for another mode.
+    """
     (df.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", False)
        .csv(path))

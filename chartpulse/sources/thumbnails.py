@@ -65,18 +65,22 @@ def fetch_thumbnails(spark: SparkSession, urls: DataFrame, store: str, run_id: i
 
     Successful images go to ``<store>/images`` under ``run=<run_id>``; ids
     already stored are skipped, so a stopped run is resumed by running again
-    with a new ``run_id`` (a retried run id overwrites only its own partition).
-    Returns the attempts of this run.
+    with a new ``run_id``. A run id already used is refused, so nothing stored
+    earlier is replaced. Returns the attempts of this run.
     """
+    try:
+        used = bool(spark.read.parquet(f"{store}/attempts").where(F.col("run") == int(run_id)).take(1))
+    except AnalysisException:
+        used = False
+    if used:
+        raise ValueError(f"run id {run_id} was already used in {store}")
     done = stored_images(spark, store)
     todo = urls if done is None else urls.join(done.select("video_id").distinct(), "video_id", "left_anti")
     attempts = fetch_images(todo, fetcher, timeout).withColumn("run", F.lit(int(run_id)))
-    attempts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run") \
-        .parquet(f"{store}/attempts")
+    attempts.write.mode("append").partitionBy("run").parquet(f"{store}/attempts")
     logged = spark.read.parquet(f"{store}/attempts").where(F.col("run") == int(run_id))
     ok = logged.where(F.col("status") == 200).select("video_id", "content", "run")
-    ok.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run") \
-        .parquet(f"{store}/images")
+    ok.write.mode("append").partitionBy("run").parquet(f"{store}/images")
     return logged.drop("run")
 
 
@@ -98,12 +102,15 @@ def import_folder(spark: SparkSession, folder: str, extension: str = ".jpg") ->
 
 
 def export_folder(images: DataFrame, folder: str, extension: str = ".jpg") -> None:
-    """Write each image as ``<folder>/<video_id><extension>``, overwriting (one writer per partition)."""
+    """Write each image as ``<folder>/<video_id><extension>``; files already there are left as they are."""
     def write(rows):
         os.makedirs(folder, exist_ok=True)
         for row in rows:
-            with open(os.path.join(folder, f"{row['video_id']}{extension}"), "wb") as fh:
-                fh.write(bytes(row["content"] or b""))
+            try:
+                with open(os.path.join(folder, f"{row['video_id']}{extension}"), "xb") as fh:
+                    fh.write(bytes(row["content"] or b""))
+            except FileExistsError:
+                continue
 
     ship_package(images.sparkSession)
     images.foreachPartition(write)

@@ -104,7 +104,9 @@ def run_rank_stream(spark: SparkSession, data_dir: str, store: str, buckets: int
     """Consume every available observation file into the rank tables, then stop.
 
     Calling it again with the same ``store`` resumes from the checkpoint and
-    processes only files that arrived since.
+    processes only files that arrived since. ``store`` is the maintainer's own
+    folder: partitions it wrote earlier are replaced as the tables are revised,
+    so give it a folder used for nothing else.
     """
     videos = read_table(spark, data_dir, "videos")
     source = spark.readStream.schema(VIDEO_STATS)

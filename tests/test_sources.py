@@ -51,8 +51,13 @@ def test_image_folder_round_trip_keeps_underscore_ids(spark):
     images = spark.createDataFrame([("_abc", b"\xff\xd8\xffdata"), ("-x", b""), ("plain", b"\x89PNG")],
                                    "video_id string, content binary")
     folder = tempfile.mkdtemp(prefix="imgs-")
+    with open(os.path.join(folder, "keep.jpg"), "wb") as fh:
+        fh.write(b"already here")
     export_folder(images, folder)
-    back = import_folder(spark, folder)
+    export_folder(images.limit(1).withColumn("content", F.lit(b"changed")), folder)
+    with open(os.path.join(folder, "keep.jpg"), "rb") as fh:
+        assert fh.read() == b"already here"
+    back = import_folder(spark, folder).where(F.col("video_id") != "keep")
     assert sorted((r[0], bytes(r[1])) for r in back.collect()) == sorted((r[0], bytes(r[1])) for r in images.collect())
 
 
@@ -77,6 +82,8 @@ def test_fetch_keeps_successes_and_resumes(spark):
     assert stored == {"a", "_d"}
     second = {r["video_id"] for r in fetch_thumbnails(spark, urls, store, 1, fake_fetch).collect()}
     assert second == {"b", "c"}
+    with pytest.raises(ValueError):
+        fetch_thumbnails(spark, urls, store, 1, fake_fetch)
 
 
 def test_widen_narrow_align_select(spark):
