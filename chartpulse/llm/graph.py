@@ -14,6 +14,8 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     step. A hub's edges are joined, not collected.
     """
     spark = edges.sparkSession
+    edges.write.parquet(f"{folder}/edges")  # they are read several times
+    edges = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/edges")
     digest = None
     for step in range(64):
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
