@@ -21,7 +21,7 @@ from chartpulse.session import ship_package
 
 GRAM = 5
 CODE_BYTES = 6
-GROUP_WINDOWS = 2_000_000
+GROUP_WINDOWS = 1_000_000
 RUNS = "k1 bigint, k2 bigint, start int, n int"
 
 
@@ -49,7 +49,7 @@ def window_rows(width: int):
         for batch in batches:
             raw, offsets = W.text_buffer(batch.column(2))
             keys = [batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)]
-            for lo, hi in W.slices(offsets, 16 << 20):
+            for lo, hi in W.slices(offsets, 6 << 20):
                 words = W.split_words(raw[offsets[lo]: offsets[hi]], offsets[lo: hi + 1] - offsets[lo])
                 codes = W.windows(words.codes, width)
                 if not len(codes):
