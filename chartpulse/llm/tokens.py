@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import re
 
+import numpy as np
 import tiktoken
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-PART_LIMIT = 700_000
+PART_LIMIT = 1_500_000
 _DOUBLE = re.compile(r"\s[ \n]")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -43,7 +44,7 @@ class TextEncoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= PART_LIMIT:
             self.clear()
-        ids = b"".join(k.to_bytes(4, "little") for k in self.coder.encode_ordinary(part))
+        ids = np.array(self.coder.encode_ordinary(part), "<u4").tobytes()
         if len(part) < 64:
             self[part] = ids
         return ids
