@@ -61,7 +61,10 @@ def with_time_buckets(obs: DataFrame, bucket_seconds: int | None = None,
     ``bucket_seconds=None`` the width is chosen per video from its row count and
     time span so that a slice holds about ``target_rows`` rows (never narrower
     than ``min_seconds``): a video with a third of all rows is cut into as many
-    slices as it needs, while small videos stay in one slice. Observations
+    slices as it needs, while videos of up to ``target_rows`` rows stay in one.
+    Only the widths of larger videos are looked up, at most one for every
+    ``target_rows`` observations, so they are broadcast; a shuffled lookup would
+    leave all slices of a video in one task. Observations
     without a time form the last slice.
     """
     if bucket_seconds is not None:
@@ -72,10 +75,10 @@ def with_time_buckets(obs: DataFrame, bucket_seconds: int | None = None,
     span = F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)) + F.lit(1)
     width = F.greatest(F.lit(int(min_seconds) * 1_000_000),
                        F.ceil(span.cast("double") * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
-    widths = per_video.select("video_id", width.alias("_width"))
-    return (obs.join(widths, "video_id")
-               .withColumn("_bucket", F.coalesce(F.floor(micros / F.col("_width")).cast("long"),
-                                                 F.lit(_NULL_BUCKET).cast("long")))
+    widths = per_video.where(F.col("_n") > target_rows).select("video_id", width.alias("_width"))
+    slice_ = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(micros / F.col("_width"))).cast("long")
+    return (obs.join(F.broadcast(widths), "video_id", "left")
+               .withColumn("_bucket", F.when(micros.isNotNull(), slice_).otherwise(F.lit(_NULL_BUCKET).cast("long")))
                .drop("_width"))
 
 

@@ -21,17 +21,21 @@ _NULL_SLICE = 9_223_372_036_854_775_807
 
 def time_slices(df: DataFrame, key: str, time: str, target_rows: int = 1_000_000,
                 min_seconds: int = 3_600) -> DataFrame:
-    """Add ``_slice``: per-key time slices of about ``target_rows`` rows (NULL times last)."""
+    """Add ``_slice``: per-key time slices of about ``target_rows`` rows (NULL times last).
+
+    Only keys with more rows are cut; there is at most one for every
+    ``target_rows`` rows, so their widths are broadcast.
+    """
     micros = F.unix_micros(F.col(time))
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
                                   F.max(micros).alias("_hi"))
     span = F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)) + F.lit(1)
     width = F.greatest(F.lit(int(min_seconds) * 1_000_000),
                        F.ceil(span.cast("double") * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
-    widths = per_key.select(key, width.alias("_width"))
-    return (df.join(widths, key)
-              .withColumn("_slice", F.coalesce(F.floor(micros / F.col("_width")).cast("long"),
-                                               F.lit(_NULL_SLICE).cast("long")))
+    widths = per_key.where(F.col("_n") > target_rows).select(key, width.alias("_width"))
+    slice_ = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(micros / F.col("_width"))).cast("long")
+    return (df.join(F.broadcast(widths), key, "left")
+              .withColumn("_slice", F.when(micros.isNotNull(), slice_).otherwise(F.lit(_NULL_SLICE).cast("long")))
               .drop("_width"))
 
 

@@ -9,6 +9,7 @@ one. ``import_folder`` and ``export_folder`` convert to and from a folder of
 from __future__ import annotations
 
 import os
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -26,9 +27,14 @@ Fetcher = Callable[[str, float], tuple[int, bytes]]
 
 
 def http_fetch(url: str, timeout: float) -> tuple[int, bytes]:
-    """GET ``url``; the HTTP status and body (raises on network errors)."""
-    with urllib.request.urlopen(url.strip(), timeout=timeout) as resp:
-        return resp.status, resp.read()
+    """GET an http or https ``url``; the status and body, also of a refusal (raises on network errors)."""
+    if not url.strip().lower().startswith(("http://", "https://")):
+        raise ValueError("only http and https addresses are fetched")
+    try:
+        with urllib.request.urlopen(url.strip(), timeout=timeout) as resp:
+            return resp.status, resp.read()
+    except urllib.error.HTTPError as refusal:
+        return refusal.code, refusal.read()
 
 
 def fetch_images(urls: DataFrame, fetcher: Fetcher = http_fetch, timeout: float = 10.0) -> DataFrame:
@@ -44,7 +50,7 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher = http_fetch, timeout: float
                     status, body = fetcher(url, timeout)
                     rows.append((vid, url, int(status), bytes(body), None))
                 except Exception as exc:  # any failure of one download is recorded, not raised
-                    rows.append((vid, url, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                    rows.append((vid, url, None, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=["video_id", "url", "status", "content", "error"])
 
     ship_package(urls.sparkSession)
