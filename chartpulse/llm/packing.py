@@ -50,6 +50,24 @@ def best_pattern(worth: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float
     return float(value[room]), pattern
 
 
+def invert(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan inverse in plain array operations.
+
+    Threaded linear algebra can wait forever in a process that also runs Spark's
+    driver, and the matrices here are small.
+    """
+    n = len(matrix)
+    both = np.hstack([matrix, np.eye(n)])
+    for k in range(n):
+        top = k + int(np.abs(both[k:, k]).argmax())
+        both[[k, top]] = both[[top, k]]
+        both[k] /= both[k, k]
+        rest = both[:, k].copy()
+        rest[k] = 0
+        both -= rest[:, None] * both[k]
+    return both[:, n:]
+
+
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[int, np.ndarray]]:
     """Patterns and how often to use each, so that every piece of the histogram is placed once.
 
@@ -68,9 +86,9 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[t
         if value <= 1 + GAP:  # no pattern improves the program by more than that share
             if fresh:
                 break
-            inverse, fresh = np.linalg.inv(basis), True
+            inverse, fresh = invert(basis), True
             continue
-        use, change = inverse @ wanted, inverse @ pattern
+        use, change = (inverse * wanted).sum(1), (inverse * pattern).sum(1)
         if step % (2 * m) == 0:
             if use.sum() > before * (1 - GAP):
                 break
@@ -78,14 +96,14 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[t
         ratio = np.where(change > 1e-6, use / np.where(change > 1e-6, change, 1), np.inf)
         out = int(ratio.argmin())
         basis[:, out] = pattern
-        if step % 20:
+        if step % 100:
             row = inverse[out] / change[out]
             inverse -= np.outer(change, row)
             inverse[out] = row
             fresh = False
         else:
-            inverse, fresh = np.linalg.inv(basis), True
-    uses = np.floor(np.maximum(np.linalg.solve(basis, demand.astype(float)), 0) + 1e-6).astype(np.int64)
+            inverse, fresh = invert(basis), True
+    uses = np.floor(np.maximum((invert(basis) * demand).sum(1), 0) + 1e-6).astype(np.int64)
     plans, left = [], demand.copy()
     for k in np.flatnonzero(uses):
         pattern = basis[:, k].astype(np.int64)
