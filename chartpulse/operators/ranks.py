@@ -28,8 +28,8 @@ NO_TITLE = "Başlık Yok"
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
-# Far-future bucket id for observations without a time, so they order last.
-_NULL_BUCKET = 9_223_372_036_854_775_807
+# Slices of observations without a time start here, so they order last.
+_NO_TIME = 1 << 61
 
 
 def observation_order(updated: str = "updated_at", ingested: str = "ingested_at",
@@ -47,10 +47,13 @@ def observation_key(updated: str = "updated_at", ingested: str = "ingested_at",
                     p.isNull().alias("p_null"), p.alias("p"))
 
 
-def _time_bucket(updated: Column, bucket_seconds: int) -> Column:
-    bucket_micros = int(bucket_seconds) * 1_000_000
-    return F.coalesce(F.floor(F.unix_micros(updated) / F.lit(bucket_micros)).cast("long"),
-                      F.lit(_NULL_BUCKET).cast("long"))
+def _time_bucket(width: Column) -> Column:
+    """Slice of ``width`` microseconds (NULL: one slice); rows without a time are sliced by ``ingested_at``, last."""
+    def part(at: Column) -> Column:
+        return F.when(width.isNull(), F.lit(0)).otherwise(F.floor(at / width)).cast("long")
+    at, ingested = F.unix_micros(F.col("updated_at")), F.unix_micros(F.col("ingested_at"))
+    late = F.when(ingested.isNotNull(), part(ingested)).otherwise(F.lit(_NO_TIME))
+    return F.when(at.isNotNull(), part(at)).otherwise(F.lit(_NO_TIME) + late)
 
 
 def with_time_buckets(obs: DataFrame, bucket_seconds: int | None = None,
@@ -65,20 +68,19 @@ def with_time_buckets(obs: DataFrame, bucket_seconds: int | None = None,
     Only the widths of larger videos are looked up, at most one for every
     ``target_rows`` observations, so they are broadcast; a shuffled lookup would
     leave all slices of a video in one task. Observations
-    without a time form the last slice.
+    without a time form the last slices, cut by ``ingested_at``.
     """
     if bucket_seconds is not None:
-        return obs.withColumn("_bucket", _time_bucket(F.col("updated_at"), bucket_seconds))
-    micros = F.unix_micros(F.col("updated_at"))
+        return obs.withColumn("_bucket", _time_bucket(F.lit(int(bucket_seconds) * 1_000_000)))
+    micros = F.unix_micros(F.coalesce("updated_at", "ingested_at"))
     per_video = obs.groupBy("video_id").agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
                                             F.max(micros).alias("_hi"))
     span = F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)) + F.lit(1)
     width = F.greatest(F.lit(int(min_seconds) * 1_000_000),
                        F.ceil(span.cast("double") * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
     widths = per_video.where(F.col("_n") > target_rows).select("video_id", width.alias("_width"))
-    slice_ = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(micros / F.col("_width"))).cast("long")
     return (obs.join(F.broadcast(widths), "video_id", "left")
-               .withColumn("_bucket", F.when(micros.isNotNull(), slice_).otherwise(F.lit(_NULL_BUCKET).cast("long")))
+               .withColumn("_bucket", _time_bucket(F.col("_width")))
                .drop("_width"))
 
 
@@ -104,11 +106,15 @@ def change_history(stats: DataFrame, bucket_seconds: int | None = None) -> DataF
     first row, kept so later steps can order changes exactly as observations).
     One shuffle by (video, bucket) feeds both windows; the per-bucket
     hand-over rows are small side tables joined back. ``bucket_seconds=None``
-    sizes the buckets per video (see ``with_time_buckets``).
+    sizes the buckets per video (see ``with_time_buckets``). Rows repeated whole
+    count once, whichever columns ``stats`` has.
     """
-    obs = with_time_buckets(stats.select("video_id", "current_position", "updated_at", "ingested_at")
-                                 .where(F.col("video_id").isNotNull()), bucket_seconds)
-    in_bucket = Window.partitionBy("video_id", "_bucket").orderBy(*observation_order())
+    named = ["video_id", "current_position", "updated_at", "ingested_at"]
+    others = [c for c in stats.columns if c not in named]
+    # Equal ranks are one run anyway, so only rows without a rank are told apart by their other columns.
+    rest = F.when(F.col("current_position").isNull(), F.xxhash64(F.lit(0), *others, *[F.isnull(c) for c in others]))
+    obs = with_time_buckets(stats.select(*named, rest.alias("_rest")).where(F.col("video_id").isNotNull()), bucket_seconds)
+    in_bucket = Window.partitionBy("video_id", "_bucket").orderBy(*observation_order(), "_rest")
     is_last = F.lead(F.lit(1)).over(in_bucket).isNull()
 
     # Plain column lags (not a lag of one struct) keep this shuffle identical to the
@@ -118,6 +124,7 @@ def change_history(stats: DataFrame, bucket_seconds: int | None = None) -> DataF
               .withColumn("_p_pos", F.lag("current_position").over(in_bucket))
               .withColumn("_p_at", F.lag("updated_at").over(in_bucket))
               .withColumn("_p_ing", F.lag("ingested_at").over(in_bucket))
+              .withColumn("_p_rest", F.lag("_rest").over(in_bucket))
               .withColumn("_last", is_last))
     carry = _carry_from_previous_bucket(obs, F.col("current_position"), "_carry_position")
     obs = obs.join(carry, ["video_id", "_bucket"], "left")
@@ -125,11 +132,12 @@ def change_history(stats: DataFrame, bucket_seconds: int | None = None) -> DataF
     repeat = (~F.col("_first")
               & F.col("_p_pos").eqNullSafe(F.col("current_position"))
               & F.col("_p_at").eqNullSafe(F.col("updated_at"))
-              & F.col("_p_ing").eqNullSafe(F.col("ingested_at")))
+              & F.col("_p_ing").eqNullSafe(F.col("ingested_at"))
+              & F.col("_p_rest").eqNullSafe(F.col("_rest")))
     prev_position = F.when(~F.col("_first"), F.col("_p_pos")).otherwise(F.col("_carry_position"))
     same_run = F.coalesce(F.col("current_position") == prev_position, F.lit(False))
     heads = obs.where(~repeat & ~same_run).select("video_id", "_bucket", "current_position",
-                                                   "updated_at", "ingested_at")
+                                                   "updated_at", "ingested_at", "_rest")
 
     head = F.struct(F.col("current_position").alias("position"), F.col("updated_at").alias("at"))
     heads = heads.withColumn("_prev_head", F.lag(head).over(in_bucket)).withColumn("_last", is_last)

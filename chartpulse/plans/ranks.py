@@ -119,8 +119,7 @@ def baseline_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANGES_CTE = """
 obs AS (
-  SELECT DISTINCT video_id, current_position, updated_at, ingested_at
-  FROM video_stats WHERE video_id IS NOT NULL
+  SELECT DISTINCT * FROM video_stats WHERE video_id IS NOT NULL
 ),
 seq AS (
   SELECT *, row_number() OVER (PARTITION BY video_id
