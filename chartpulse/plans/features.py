@@ -81,11 +81,11 @@ def thumbnail_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(out, "thumbnail_trend_table")
 
 
-def scoring_training_frame(spark: SparkSession, data_dir: str,
-                           model: fx.ImageFeatures | None = None) -> DataFrame:
+def scoring_training_frame(spark: SparkSession, data_dir: str, model: fx.ImageFeatures | None = None,
+                           vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The modelling table plus thumbnail cluster, pca1, pca2 and three trend-dynamics columns."""
     model = model or image_features(spark, data_dir)
-    table = modelling_frame(spark, data_dir)
+    table = modelling_frame(spark, data_dir, vectors=vectors)
     stats = read_table(spark, data_dir, "video_stats")
     dyn = ranks.trend_dynamics(ranks.change_history(stats)).select("video_id", *DYNAMICS_FOR_SCORING)
     p1, p2 = model.components()
@@ -95,8 +95,8 @@ def scoring_training_frame(spark: SparkSession, data_dir: str,
                  .select(*mm.MODELLING_COLUMNS, "thumbnail_cluster", "pca1", "pca2", *DYNAMICS_FOR_SCORING))
 
 
-def scoring_training_table(spark: SparkSession, data_dir: str,
-                           model: fx.ImageFeatures | None = None) -> DataFrame:
+def scoring_training_table(spark: SparkSession, data_dir: str, model: fx.ImageFeatures | None = None,
+                           vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The scoring training table, written once and read back."""
-    return store(scoring_training_frame(spark, data_dir, model), "scoring_training_table")
+    return store(scoring_training_frame(spark, data_dir, model, vectors), "scoring_training_table")
 

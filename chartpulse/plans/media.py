@@ -129,16 +129,16 @@ def thumbnail_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_thumbnails(spark, urls, run_folder(spark, "thumbnail_store"), run_id=0)
 
 
-def embed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title vectors of every video (hashed-word encoder; zeros for blank titles)."""
+def embed_titles(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
+    """Title vectors of every video by ``encoder`` (by default hashed words; zeros for blank titles)."""
     videos = read_table(spark, data_dir, "videos")
-    return HashingTitleEncoder().encode(videos.select("video_id", "title")).select("video_id", "title_emb")
+    return (encoder or HashingTitleEncoder()).encode(videos.select("video_id", "title")).select("video_id", "title_emb")
 
 
-def embed_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Image vectors of charted videos' thumbnails; unreadable files are dropped."""
+def embed_thumbnails(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
+    """Image vectors of charted videos' thumbnails by ``encoder`` (by default byte histograms); unreadable files are dropped."""
     stats = read_table(spark, data_dir, "video_stats")
     charted = stats.select("video_id").distinct()
     images = _images(spark, data_dir).join(charted, "video_id", "left_semi")
-    encoded = ByteHistogramImageEncoder().encode(images, "content", "image_emb")
+    encoded = (encoder or ByteHistogramImageEncoder()).encode(images, "content", "image_emb")
     return encoded.where(F.col("image_emb").isNotNull()).select("video_id", "image_emb")

@@ -20,11 +20,16 @@ MODEL_INPUTS = ("video_stats", "videos", "thumbnail_embeddings", "title_embeddin
                 "channel_statistics_log")
 
 
-def modelling_frame(spark: SparkSession, data_dir: str,
-                    counts: dict[str, Observation] | None = None) -> DataFrame:
-    """The modelling table as one lazy plan over the raw tables."""
+def modelling_frame(spark: SparkSession, data_dir: str, counts: dict[str, Observation] | None = None,
+                    vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The modelling table as one lazy plan over the raw tables.
+
+    ``vectors`` (title vectors, image vectors) replaces the stored vector tables.
+    """
     ensure_utc(spark)
     stats, videos, images, titles, channels, snapshots = (read_table(spark, data_dir, n) for n in MODEL_INPUTS)
+    if vectors:
+        titles, images = vectors
     return mm.build_modelling_table(stats, videos, images, titles, channels, snapshots, counts=counts)
 
 

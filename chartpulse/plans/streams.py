@@ -1,4 +1,9 @@
-"""Streaming jobs: each consumes the whole input as a stream, then returns the maintained table."""
+"""Streaming jobs: each consumes the available input as a stream, then returns the maintained table.
+
+``folder`` names the job's own store. Called again with the same folder, a job
+resumes where it stopped and reads only what arrived since; without one it
+starts in a new folder.
+"""
 
 from __future__ import annotations
 
@@ -6,30 +11,30 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.plans.training import fit_scoring_model, save_scoring_model, score_requests
+from chartpulse.plans.training import new_request_model, score_requests
 from chartpulse.schemas import POSITION_CHANGES, SCORE_REQUESTS, VIDEO_TARGETS
 from chartpulse.session import ensure_utc, run_folder
 from chartpulse.streaming import tables as st
 
 
-def position_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_changes_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rank changes maintained from a stream of observations (late rows revise earlier changes)."""
     ensure_utc(spark)
-    handler = st.run_rank_stream(spark, data_dir, run_folder(spark, "changes_stream"), targets=False)
-    return st.read_rank_table(spark, handler.changes_path, POSITION_CHANGES)
+    handler = st.run_rank_stream(spark, data_dir, folder or run_folder(spark, "changes_stream"), targets=False)
+    return st.read_rank_table(handler, handler.changes_path, POSITION_CHANGES)
 
 
-def video_targets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_targets_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per-video targets maintained by replacing the rows of videos whose history changed."""
     ensure_utc(spark)
-    handler = st.run_rank_stream(spark, data_dir, run_folder(spark, "targets_stream"), changes=False)
-    return st.read_rank_table(spark, handler.targets_path, VIDEO_TARGETS)
+    handler = st.run_rank_stream(spark, data_dir, folder or run_folder(spark, "targets_stream"), changes=False)
+    return st.read_rank_table(handler, handler.targets_path, VIDEO_TARGETS)
 
 
-def channel_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_snapshot_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One row per channel with its latest counters, maintained from a stream of snapshots."""
     ensure_utc(spark)
-    writer = st.run_channel_stream(spark, data_dir, run_folder(spark, "channel_stream"))
+    writer = st.run_channel_stream(spark, data_dir, folder or run_folder(spark, "channel_stream"))
     return st.read_channel_table(spark, writer)
 
 
@@ -48,13 +53,16 @@ class ScoredRequestWriter:
                .partitionBy("batch_id").parquet(self.out_path))
 
 
-def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests as they arrive, each once; the model is fitted and saved before the stream starts."""
+def score_requests_stream(spark: SparkSession, data_dir: str, folder: str | None = None,
+                          model_folder: str | None = None) -> DataFrame:
+    """Score requests as they arrive, each once, with the model saved in ``model_folder``.
+
+    Without ``model_folder`` a model is tuned, fitted and saved first; a resumed
+    stream should be given the folder of the model that it started with.
+    """
     ensure_utc(spark)
-    folder = run_folder(spark, "request_stream")
-    pipeline, names, _, _, _ = fit_scoring_model(spark, data_dir, grid=None)
-    save_scoring_model(spark, pipeline, names, f"{folder}/model_bundle")
-    writer = ScoredRequestWriter(f"{folder}/model_bundle/model", f"{folder}/scored")
+    folder = folder or run_folder(spark, "request_stream")
+    writer = ScoredRequestWriter(f"{model_folder or new_request_model(spark, data_dir)}/model", f"{folder}/scored")
     stream = spark.readStream.schema(SCORE_REQUESTS).parquet(st.stream_path(data_dir, "score_requests"))
     query = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", f"{folder}/_checkpoint")
                    .trigger(availableNow=True).start())

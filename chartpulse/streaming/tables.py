@@ -4,10 +4,11 @@ Rank tables. Each micro-batch of observations is stored in an observation
 store partitioned by (bucket, batch_id), where the bucket is a hash of the
 video id. Writing a batch overwrites exactly its own (bucket, batch_id)
 partitions, so replaying a batch after a failure writes the same files again.
-The batch's buckets are then recomputed from every stored observation of
-those buckets (late rows included, so earlier changes are revised, not only
-appended to) and only those bucket partitions of the result table are
-replaced. No step reads the partitions it overwrites.
+The batch's videos, and no others, are then recomputed from all their stored
+observations (late rows included, so earlier changes are revised, not only
+appended to) and written under the batch's id. A reader takes each video's
+rows from the newest batch that observed it. No step reads the partitions it
+overwrites.
 
 Channel table. The latest snapshot per channel is kept by Spark's own
 streaming state (a per-channel maximum), so an older snapshot arriving later
@@ -79,24 +80,24 @@ class RankTableMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         obs = (batch.where(F.col("video_id").isNotNull())
-                    .select("video_id", "current_position", "updated_at", "ingested_at")
                     .withColumn("bucket", bucket_of("video_id", self.buckets))
                     .withColumn("batch_id", F.lit(int(batch_id))))
         _overwrite_partitions(obs, self.observations_path, "bucket", "batch_id")
-        touched = [r["bucket"] for r in obs.select("bucket").distinct().collect()]
-        if not touched:
+        try:
+            stored = spark.read.parquet(self.observations_path)
+        except AnalysisException:  # nothing observed yet
             return
-        history = (spark.read.parquet(self.observations_path)
-                        .where(F.col("bucket").isin(touched)).drop("batch_id"))
-        changes = ranks.change_history(history.drop("bucket"))
+        own = stored.where(F.col("batch_id") == int(batch_id))
+        touched = [r["bucket"] for r in own.select("bucket").distinct().collect()]
+        history = (stored.where(F.col("bucket").isin(touched))
+                         .join(own.select("video_id").distinct(), "video_id", "left_semi").drop("bucket", "batch_id"))
         if self.changes:
-            out = ranks.position_changes(history.drop("bucket"), self.videos)
-            _overwrite_partitions(out.withColumn("bucket", bucket_of("video_id", self.buckets)),
-                                  self.changes_path, "bucket")
+            self._write(ranks.position_changes(history, self.videos), self.changes_path, batch_id)
         if self.targets:
-            out = ranks.video_targets(changes, self.threshold)
-            _overwrite_partitions(out.withColumn("bucket", bucket_of("video_id", self.buckets)),
-                                  self.targets_path, "bucket")
+            self._write(ranks.video_targets(ranks.change_history(history), self.threshold), self.targets_path, batch_id)
+
+    def _write(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        _overwrite_partitions(rows.withColumn("batch_id", F.lit(int(batch_id))), path, "batch_id")
 
 
 def run_rank_stream(spark: SparkSession, data_dir: str, store: str, buckets: int = DEFAULT_BUCKETS,
@@ -121,13 +122,15 @@ def run_rank_stream(spark: SparkSession, data_dir: str, store: str, buckets: int
     return handler
 
 
-def read_rank_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The maintained table without its bucket column (an empty table when nothing was written)."""
+def read_rank_table(handler: RankTableMaintainer, path: str, schema) -> DataFrame:
+    """The maintained table under ``path``: each video's rows of its newest batch (no rows when nothing was written)."""
+    spark = handler.videos.sparkSession
     try:
         table = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return table.drop("bucket").select(*[f.name for f in schema.fields])
+    newest = spark.read.parquet(handler.observations_path).groupBy("video_id").agg(F.max("batch_id").alias("batch_id"))
+    return table.join(newest, ["video_id", "batch_id"], "left_semi").select(*[f.name for f in schema.fields])
 
 
 class ChannelLogWriter:

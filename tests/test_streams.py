@@ -46,7 +46,7 @@ def test_rank_stream_resumes_and_revises_late_rows(spark, sf_small):
         assert os.path.isdir(f"{store}/_checkpoint")
     stats = spark.read.parquet(target)
     videos = spark.read.parquet(f"{folder}/videos.parquet")
-    got_changes = st.read_rank_table(spark, handler.changes_path, POSITION_CHANGES)
-    got_targets = st.read_rank_table(spark, handler.targets_path, VIDEO_TARGETS)
+    got_changes = st.read_rank_table(handler, handler.changes_path, POSITION_CHANGES)
+    got_targets = st.read_rank_table(handler, handler.targets_path, VIDEO_TARGETS)
     assert rows_spark(got_changes) == rows_spark(ranks.position_changes(stats, videos))
     assert rows_spark(got_targets) == rows_spark(ranks.video_targets(ranks.change_history(stats)))
