@@ -57,12 +57,12 @@ def score_requests_stream(spark: SparkSession, data_dir: str, folder: str | None
                           model_folder: str | None = None) -> DataFrame:
     """Score requests as they arrive, each once, with the model saved in ``model_folder``.
 
-    Without ``model_folder`` a model is tuned, fitted and saved first; a resumed
+    Without ``model_folder`` a model with the recorded settings is fitted and saved first; a resumed
     stream should be given the folder of the model that it started with.
     """
     ensure_utc(spark)
     folder = folder or run_folder(spark, "request_stream")
-    writer = ScoredRequestWriter(f"{model_folder or new_request_model(spark, data_dir)}/model", f"{folder}/scored")
+    writer = ScoredRequestWriter(f"{model_folder or new_request_model(spark, data_dir, grid=None)}/model", f"{folder}/scored")
     stream = spark.readStream.schema(SCORE_REQUESTS).parquet(st.stream_path(data_dir, "score_requests"))
     query = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", f"{folder}/_checkpoint")
                    .trigger(availableNow=True).start())
