@@ -5,7 +5,9 @@ suffix by its first ``h`` lines, from the names of its two halves; suffixes
 with equal names are an interval of the suffix array whose common prefix has at
 least ``h`` lines. Suffixes whose name is unique leave, so a step handles only
 what is still repeated, and doubling ends when nothing is. The intervals of all
-steps, laid over each other, give the maximal repeated runs.
+steps, laid over each other, give the maximal repeated runs. Runs too short in
+lines count if they have enough words, so long single lines go and short stock
+lines stay.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from pyspark.sql.window import Window
 from chartpulse.session import run_folder, ship_package
 
 
-def repeated_lines(lines: DataFrame, least: int, folder: str) -> DataFrame:
+def repeated_lines(lines: DataFrame, least: int, least_words: int, folder: str) -> DataFrame:
     """Later copies of repeated line runs: ``doc, start, n, first_doc, first_start``.
 
-    ``lines`` has ``doc`` (orderable), ``at`` (position) and ``name`` (line id).
+    ``lines`` has ``doc`` (orderable), ``at`` (position), ``name`` (line id) and ``words`` (their number).
     ``n`` doubles from ``least``; a longer run appears as overlapping rows.
+    Runs of fewer than ``least`` lines are included if they have ``least_words`` words.
     """
     spark = lines.sparkSession
     place = F.struct("doc", "at")
@@ -36,26 +39,28 @@ def repeated_lines(lines: DataFrame, least: int, folder: str) -> DataFrame:
         return rows.join(groups.drop("times"), "name")
 
     own = Window.partitionBy("doc").orderBy("at")
-    ahead = lambda k: F.first("name").over(own.rangeBetween(k, k))
-    # The first names cover ``least`` lines at once.
-    rows = shared(lines).select("doc", "at", "name")
-    if least > 1:
-        rows = rows.select("doc", "at", "name", *[ahead(k).alias(f"n{k}") for k in range(1, least)]).dropna(subset=[f"n{k}" for k in range(1, least)]) \
-            .select("doc", "at", F.xxhash64("name", *[f"n{k}" for k in range(1, least)]).alias("name"))
-        rows = shared(rows)
-    else:
-        rows = shared(lines)
+    ahead = lambda k, column="name": F.first(column).over(own.rangeBetween(k, k))
+    # The first names cover up to ``least`` lines at once.
+    rows = shared(lines).select("doc", "at", "name", "words", *[ahead(k, c).alias(f"{c}{k}") for k in range(1, least) for c in ("name", "words")])
+    names, words, runs = [F.col("name")], F.col("words"), []
+    for n in range(1, least + 1):
+        if n > 1:
+            names.append(F.col(f"name{n - 1}"))
+            words = words + F.col(f"words{n - 1}")
+        enough = words.isNotNull() if n == least else words >= least_words  # null if a line of the run is not repeated
+        runs.append(F.when(enough, F.struct(F.lit(n).alias("n"), F.xxhash64(F.lit(n), *names).alias("name"))))
+    rows = shared(rows.select("doc", "at", F.explode(F.array_compact(F.array(*runs))).alias("run")).select("doc", "at", "run.*"))
     found, h = None, least
     while True:
         rows.write.parquet(f"{folder}/prefix-{h}")
         rows = spark.read.parquet(f"{folder}/prefix-{h}")
         later = rows.where(place != F.col("first")).select(
-            "doc", F.col("at").alias("start"), F.lit(h).alias("n"), F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_start"))
+            "doc", F.col("at").alias("start"), "n", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_start"))
         found = later if found is None else found.union(later)
         if rows.isEmpty():
             return found
-        doubled = rows.select("doc", "at", "name", ahead(h).alias("next")).where("next is not null")
-        rows = shared(doubled.select("doc", "at", F.xxhash64("name", "next").alias("name")))
+        doubled = rows.where(F.col("n") == h).select("doc", "at", "name", ahead(h).alias("next")).where("next is not null")
+        rows = shared(doubled.select("doc", "at", F.lit(2 * h).alias("n"), F.xxhash64("name", "next").alias("name")))
         h *= 2
 
 
@@ -81,8 +86,8 @@ def drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "text", "lines_removed", "runs"])
 
 
-def remove_repeated_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Delete runs of at least ``least`` lines that also occur earlier, in order of id, text hash and line.
+def remove_repeated_lines(docs: DataFrame, least: int = 3, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Delete runs of at least ``least`` lines or ``least_words`` words that also occur earlier, in order of id, text hash and line.
 
     The first copy of a run stays. Returns ``doc_id, text, lines_removed, runs``
     for every input row; ``runs`` holds the repeated stretches found, each with
@@ -96,8 +101,8 @@ def remove_repeated_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("hash", F.xxhash64("text"))
     lines = keyed.where("text is not null").select(
         F.struct("doc_id", "hash").alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line")) \
-        .select("doc", "at", F.xxhash64("line").alias("name"))
-    runs = repeated_lines(lines, least, folder).distinct().groupBy("doc").agg(
+        .select("doc", "at", F.xxhash64("line").alias("name"), F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
+    runs = repeated_lines(lines, least, least_words, folder).distinct().groupBy("doc").agg(
         F.collect_list(F.struct("start", "n", F.col("first_doc.doc_id").alias("first_id"), "first_start")).alias("runs")) \
         .select(F.col("doc.doc_id").alias("own_id"), F.col("doc.hash").alias("hash"), "runs")
     kind = docs.schema[id_col].dataType.simpleString()

@@ -37,3 +37,12 @@ def test_runs_match_plain_search(spark):
         for r in got:
             assert (r.text, r.lines_removed) == want.get(r.doc_id, (None, 0)), (least, r.doc_id)
     assert lines.remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_short_runs_go_if_they_have_enough_words(spark):
+    # Made-up lines: one long, two that are long only together, and a short stock line.
+    long, half, rest = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 30), ("c", 20)))
+    rows = [(1, f"{long}\nstock"), (2, long), (3, f"{half}\n{rest}"), (4, f"own\n{half}\n{rest}\nend"), (5, f"{half}\nstock"), (6, f"stock\n{long}\nnew")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {
+        1: (rows[0][1], 0), 2: ("", 1), 3: (rows[2][1], 0), 4: ("own\nend", 2), 5: (rows[4][1], 0), 6: ("stock\nnew", 1)}
