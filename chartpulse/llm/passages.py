@@ -2,9 +2,12 @@
 
 Every window of ``width`` consecutive words gets a Rabin-Karp hash. Equal
 windows contain the same smallest 5-word hash, so all windows under that hash
-travel together as one row, and one shuffle is enough to count every window.
+travel together as one row, and one shuffle of them is enough to count every window.
 Copies inside one Arrow slice are counted there first: a passage that fills a
-third of the corpus reaches the shuffle once per slice.
+third of the corpus reaches the shuffle once per slice. Where one 5-word hash
+is the smallest of very many windows, as with a common phrase in differing
+surroundings, its windows travel under their own hashes instead, so no task
+gets them all.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from chartpulse.session import ship_package
 GRAM = 5
 CODE_BYTES = 6
 GROUP_WINDOWS = 1_000_000
+SPREAD_WINDOWS = 100_000
+SLICE_BYTES = 6 << 20
 RUNS = "k1 bigint, k2 bigint, start int, n int"
 
 
@@ -41,15 +46,35 @@ def _smallest(grams: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
 
 
-def window_rows(width: int):
-    """Arrow function: (k1, k2, text) -> runs of window hashes under their smallest gram; null codes mark settled runs."""
+def gram_counts(width: int):
+    """Arrow function: (text) -> (gram, n), the number of windows whose smallest gram it is."""
+    gram = min(GRAM, width)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, offsets = W.text_buffer(batch.column(0))
+            for lo, hi in W.slices(offsets, SLICE_BYTES):
+                words = W.split_words(raw[offsets[lo]: offsets[hi]], offsets[lo: hi + 1] - offsets[lo])
+                n = len(words.codes) - width + 1
+                if n > 0:
+                    small = _smallest(W.windows(words.codes, gram), width - gram + 1)[W.inside(words.at, width, n)]
+                    grams, count = np.unique(small, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(count.astype(np.int64))], ["gram", "n"])
+    return run
+
+
+def window_rows(width: int, spread: np.ndarray):
+    """Arrow function: (k1, k2, text) -> runs of window hashes under their smallest gram; null codes mark settled runs.
+
+    Windows whose smallest gram is in ``spread`` go under their own hash.
+    """
     gram = min(GRAM, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = W.text_buffer(batch.column(2))
             keys = [batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)]
-            for lo, hi in W.slices(offsets, 6 << 20):
+            for lo, hi in W.slices(offsets, SLICE_BYTES):
                 words = W.split_words(raw[offsets[lo]: offsets[hi]], offsets[lo: hi + 1] - offsets[lo])
                 codes = W.windows(words.codes, width)
                 if not len(codes):
@@ -58,6 +83,7 @@ def window_rows(width: int):
                 small = _smallest(W.windows(words.codes, gram), width - gram + 1)
                 at = np.flatnonzero(ok)
                 codes, small = codes[at], small[at]
+                small = np.where(np.isin(small, spread), codes, small)
                 if not len(at):
                     continue
                 doc = np.searchsorted(words.at, at, "right") - 1
@@ -146,6 +172,13 @@ def cut_texts(width: int):
     return run
 
 
+def shuffle_rows(keyed: DataFrame, width: int) -> DataFrame:
+    """Runs of window hashes of ``k1, k2, text`` and the ``gram`` under which equal windows meet."""
+    counts = keyed.select("text").mapInArrow(gram_counts(width), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    spread = np.array([r.gram for r in counts.where(F.col("n") > SPREAD_WINDOWS).collect()], np.int64).view(np.uint64)
+    return keyed.select("k1", "k2", "text").mapInArrow(window_rows(width, spread), f"{RUNS}, gram bigint, codes binary")
+
+
 def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word covered by a ``width``-word window that also starts anywhere else.
 
@@ -159,8 +192,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "do
     # Rows with the same text share their repeated runs, so the text's own hashes are the key.
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")) \
         .withColumns({"k1": F.xxhash64("text"), "k2": F.xxhash64(F.lit(width), "text")})
-    rows = keyed.select("k1", "k2", "text").mapInArrow(window_rows(width), f"{RUNS}, gram bigint, codes binary")
-    runs = rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(repeated_runs, RUNS)
+    runs = shuffle_rows(keyed, width).repartition("gram").sortWithinPartitions("gram").mapInArrow(repeated_runs, RUNS)
     found = runs.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     kind = docs.schema[id_col].dataType.simpleString()
     return keyed.join(found, ["k1", "k2"], "left").select("doc_id", "text", "runs").mapInArrow(

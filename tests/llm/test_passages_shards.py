@@ -46,6 +46,23 @@ def test_passages_match_plain_count(spark):
         assert all(sum(s["to"] - s["from"] for s in r.removed or []) == r.n_removed for r in got)
 
 
+def test_common_phrases_do_not_gather_in_one_group(spark, monkeypatch):
+    rnd = random.Random(6)
+    # Made-up texts: the same few phrases, each time between other words.
+    phrases = [[f"p{i}{c}" for c in "abcde"] for i in range(10)]
+    own = lambda: [str(rnd.randint(0, 10**9)) for _ in range(4)]
+    rows = [(i, " ".join(w for p in phrases for w in own() + p), "", "", 0) for i in range(150)]
+    rows += rows[:5]
+    df = spark.createDataFrame(rows, DOCS).repartition(3)
+    monkeypatch.setattr(passages, "SPREAD_WINDOWS", 100)
+    keyed = df.selectExpr("doc_id k1", "doc_id k2", "text")
+    groups = passages.shuffle_rows(keyed, 8).where("codes is not null").groupBy("gram").agg({"n": "sum"})
+    assert max(r[1] for r in groups.collect()) <= 100
+    got = passages.remove_repeated_passages(df, 8).collect()
+    found = Counter((r.n_words, r.n_removed, hashlib.sha256(r.text.encode()).hexdigest()) for r in got)
+    assert found == Counter(plain_removal([r[1] for r in rows], 8))
+
+
 def test_passages_of_no_rows(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
