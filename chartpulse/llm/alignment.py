@@ -177,7 +177,7 @@ class Alignment:
 
 
 def align_vocabularies(docs: DataFrame, bpe_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text",
-                       digest: bool = False, block_bytes: int = 4 << 20) -> Alignment:
+                       digest: bool = False, block_bytes: int = 1 << 20) -> Alignment:
     """Link the tokens that two vocabularies give to the same bytes of every text.
 
     Each text is read with a space before it; names of special tokens in it are
