@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,9 +34,37 @@ from chartpulse.session import run_folder, ship_package
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 TEXT_COLUMNS = ", ".join(f"{c} bigint" for c in COUNTS) + ", groups string, links array<int>, times array<bigint>"
+PART_LIMIT = 500_000
+_DOUBLE, _CUT = re.compile(r"  |\0"), re.compile(r"(?<=[^ ])(?= )")
 _PIECES: dict[str, tuple] = {}
 
 
+class PieceEncoder(dict):
+    """Little-endian 32-bit sentence-piece ids of texts.
+
+    A piece has spaces only at its front, so a text can be cut before a space
+    that follows another character. Parts repeat a lot; each is encoded once.
+    """
+
+    def __init__(self, coder):
+        super().__init__()
+        self.coder = coder
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= PART_LIMIT:
+            self.clear()
+        # The encoder puts a space before every text but an empty one.
+        ids = np.array(self.coder.encode(part[1:]) if len(part) > 1 else [self.coder.piece_to_id("▁")], "<i4").tobytes()
+        if len(part) < 64:
+            self[part] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text that begins with a space."""
+        parts = _CUT.split(text) if _DOUBLE.search(text) else text.replace(" ", "\0 ").split("\0")[1:]
+        return b"".join(map(self.__getitem__, parts))
+
+
 def shared_pieces(name: str, model):
     """This process's sentence-piece encoder for a broadcast model, and the bytes of each of its ids."""
     if name not in _PIECES:
@@ -43,7 +72,7 @@ def shared_pieces(name: str, model):
         coder = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         pieces = [coder.id_to_piece(k) for k in range(coder.get_piece_size())]
         _PIECES.clear()
-        _PIECES[name] = coder, pa.array([bytes([int(p[3:5], 16)]) if coder.is_byte(k) else p.replace("▁", " ").encode()
+        _PIECES[name] = PieceEncoder(coder), pa.array([bytes([int(p[3:5], 16)]) if coder.is_byte(k) else p.replace("▁", " ").encode()
                                          for k, p in enumerate(pieces)], pa.binary())
     return _PIECES[name]
 
@@ -96,7 +125,7 @@ def align(texts: pa.Array, v: Vocabularies, digest: bool) -> tuple[list[pa.Array
     """Columns of ``TEXT_COLUMNS`` for a block of texts, its distinct id pairs, and in how many of its texts each is linked."""
     strings = texts.to_pylist()
     a = id_lists([np.frombuffer(v.bpe.encode(f" {t}"), "<u4") for t in strings])
-    b = id_lists(v.pieces.encode(strings, num_threads=1))
+    b = id_lists([np.frombuffer(v.pieces.encode(f" {t}"), "<i4") for t in strings])
     wanted = pc.cast(pc.binary_join_element_wise(" ", texts, ""), pa.binary())
     whole = pc.and_(pc.and_(pc.equal(joined(a, v.bytes_a, b""), wanted), pc.equal(joined(b, v.bytes_b, b""), wanted)),
                     pc.greater(pc.binary_length(texts), 0))
