@@ -22,6 +22,7 @@ from chartpulse.session import run_folder
 KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("form", "numbers", "gazetteer", "context")
 AROUND = 40
+MATCH = "struct<kind:string,exact:boolean,nth:int,gap:int,found:string,before:string,after:string>"
 
 # Possessive repeats and look-behinds keep the matches of the plain patterns but never read a run of characters twice.
 # A run of digits is a card only with 14 to 19 of them, which its pattern states at once.
@@ -62,9 +63,10 @@ def matches(kind: str, pattern: str, exact: bool) -> Column:
     # Zipped first, so that the arrays are built once a text and not once a match; a last gap has no match after it.
     rows = F.arrays_zip(found.alias("found"), gaps.alias("gap"), F.slice(gaps, F.lit(2), F.lit(1 << 30)).alias("next"))
     rows = F.filter(rows, lambda m: m["found"].isNotNull())
-    return F.transform(rows, lambda m, k: F.struct(
+    listed = F.transform(rows, lambda m, k: F.struct(
         F.lit(kind).alias("kind"), F.lit(exact).alias("exact"), k.alias("nth"), F.length(m["gap"]).alias("gap"), m["found"].alias("found"),
         F.right(m["gap"], F.lit(AROUND)).alias("before"), F.left(m["next"], F.lit(AROUND)).alias("after")))
+    return F.when(F.col("text").rlike(pattern), listed).otherwise(F.array().cast(f"array<{MATCH}>"))  # most texts have none
 
 
 def passes_luhn(digits: Column) -> Column:
