@@ -38,20 +38,25 @@ def train_dictionary(pages: DataFrame, html_col: str = "html", sample_rows: int
         return b""
 
 
-def mark_revisits(pages: DataFrame, least_bytes: int = 100, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def mark_revisits(pages: DataFrame, least_bytes: int = 100, archive_bytes: int = 64 << 20, id_col: str = "page_id", url_col: str = "url",
+                  html_col: str = "html") -> DataFrame:
     """Decide each page's record: the smallest id of equal payloads of ``least_bytes`` or more is the response, others revisit it.
 
-    Returns ``page_id, url, payload, digest, payload_bytes, refers_to``. A null
-    page is an empty payload. Pages with a null id, and repeats of the response's
-    own id, are responses.
+    Returns ``page_id, url, payload, digest, payload_bytes, refers_to``, in
+    partitions of about ``archive_bytes`` of payload. A null page is an empty
+    payload. Pages with a null id, and repeats of the response's own id, are
+    responses.
     """
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).cast("binary").alias("payload")) \
+    payload = F.coalesce(html_col, F.lit("")).cast("binary")
+    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload")) \
         .withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})
-    # Only payloads that occur more than once are joined back; a hot one meets a single row.
-    first = rows.where(F.col("payload_bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")) \
-        .where("n > 1").select("digest", "first_id")
-    return rows.join(first, "digest", "left").select(
-        "page_id", "url", "payload", "digest", "payload_bytes", F.when(F.col("page_id") > F.col("first_id"), F.col("first_id")).alias("refers_to"))
+    # Ids and digests alone find the revisits; payloads move once, spread by page, however many pages are equal.
+    ids = rows.where(F.col("payload_bytes") >= least_bytes).select("page_id", "digest")
+    first = ids.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = ids.join(first, "digest").where("page_id > refers_to").distinct()
+    total = pages.agg(F.sum(F.octet_length(html_col))).first()[0] or 0
+    return rows.repartition(max(1, -(-total // archive_bytes)), "page_id", "digest").join(revisits, ["page_id", "digest"], "left") \
+        .select("page_id", "url", "payload", "digest", "payload_bytes", "refers_to")
 
 
 def encode_record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
@@ -110,12 +115,10 @@ def encode_frames(dictionary: bytes, level: int):
     return run
 
 
-def write_archives(records: DataFrame, path: str, dictionary: bytes = b"", level: int = 3, archive_bytes: int = 64 << 20) -> None:
-    """Write the records of ``mark_revisits`` as archives of about ``archive_bytes`` of payload each into the new folder ``path``."""
+def write_archives(records: DataFrame, path: str, dictionary: bytes = b"", level: int = 3) -> None:
+    """Write each partition of the records of ``mark_revisits`` as one archive into the new folder ``path``."""
     ship_package(records.sparkSession)
-    total = records.agg(F.sum("payload_bytes")).first()[0] or 0
-    frames = records.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}) \
-        .repartition(max(1, -(-total // archive_bytes)), F.xxhash64("page_id", "url")).mapInArrow(encode_frames(dictionary, level), "frame binary")
+    frames = records.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}).mapInArrow(encode_frames(dictionary, level), "frame binary")
     frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME).option("compression", "none").text(path)
 
 

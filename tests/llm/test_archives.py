@@ -25,7 +25,8 @@ def test_round_trip(spark, tmp_path):
     folder = str(tmp_path / "new")
     dictionary = archives.train_dictionary(pages)
     assert dictionary
-    archives.write_archives(archives.mark_revisits(pages), folder, dictionary, archive_bytes=100_000)
+    archives.write_archives(archives.mark_revisits(pages, archive_bytes=100_000), folder, dictionary)
+    assert len([f for f in os.listdir(folder) if f.startswith("part")]) > 2
     got = {int(r.page_id): r for r in archives.read_archives(spark, folder).collect()}
     assert len(got) == len(rows)
     first: dict = {}
