@@ -1,8 +1,9 @@
 """Packing of documents into fixed-length training sequences by cutting-stock column generation.
 
-Documents are cut into full sequences and one rest each. A linear program over
-the histogram of piece lengths chooses patterns (which lengths share a
-sequence); a knapsack prices new patterns until none improves it. The rounded
+Documents are cut into full sequences and a rest, which is cut once more if it
+is over half a sequence, so that padding stays small for any lengths. A linear
+program over the histogram of piece lengths chooses patterns (which lengths share
+a sequence); a knapsack prices new patterns until none improves it. The rounded
 patterns claim pieces by their rank within a length class, so assignment is a
 join with a small table, whatever the number of documents.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chartpulse.llm.tokens import read_vocabulary, shared_encoder
+from chartpulse.llm.tokens import read_special_tokens, read_vocabulary, shared_encoder
 from chartpulse.session import run_folder, ship_package
 
 CLASSES = 128
@@ -124,19 +125,23 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[t
     return plans + [(1, p) for p in rest]
 
 
-def cut_pieces(name: str, vocabulary, length: int, end_id: int, keep_ids: bool):
+def cut_pieces(name: str, vocabulary, special: dict[str, int], length: int, end_id: int, keep_ids: bool):
     """Arrow function: (doc_id, text) -> pieces of at most ``length`` ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(name, vocabulary)
+        encoder = shared_encoder(name, vocabulary, special)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for k, text in enumerate(batch.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end
-                for at in range(0, len(ids), 4 * length):
-                    piece = ids[at: at + 4 * length]
-                    rows.append((k, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece if keep_ids else None))
+                n = len(ids) // 4
+                cuts = [*range(0, n, length), n]
+                if length // 2 < cuts[-1] - cuts[-2] < length:  # rests over half a sequence can't share one with each other
+                    cuts.insert(-1, cuts[-2] + length // 2)
+                for at, to in zip(cuts, cuts[1:]):
+                    piece = ids[4 * at: 4 * to]
+                    rows.append((k, at, to - at, zlib.crc32(piece), n, piece if keep_ids else None))
                     held += len(piece) if keep_ids else 0
                 if held > 8 << 20:
                     yield _pieces(batch, rows)
@@ -161,7 +166,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     id lies in one piece. Returns one row per piece: ``doc_id, start, length,
     ids_crc32, doc_tokens, sequence_id, offset`` and, with ``keep_ids``, ``ids``
     as little-endian unsigned 32-bit integers. Rows repeated whole are packed
-    each; null ids are kept. ``tokenizer_file`` is read on Spark's driver.
+    each; null ids are kept. Names of special tokens in a text become their ids,
+    as in the tokenizer library. ``tokenizer_file`` is read on Spark's driver.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -171,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     kind = docs.schema[id_col].dataType.simpleString()
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file))
     pieces = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        cut_pieces(tokenizer_file, vocabulary, length, end_id, keep_ids),
+        cut_pieces(tokenizer_file, vocabulary, read_special_tokens(tokenizer_file), length, end_id, keep_ids),
         f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary")
     # A piece counts as the next multiple of ``unit``; rows of a class are ranked in parts, so no class meets in one task.
     size = F.least(F.ceil(F.col("length") / unit), F.lit(room)).cast("int")

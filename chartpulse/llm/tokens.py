@@ -26,6 +26,12 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Names and ids of the special tokens of a ``tokenizer.json``."""
+    with open(path, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f).get("added_tokens", [])}
+
+
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Ids of all ordinary tokens of a byte-level BPE ``tokenizer.json`` whose ids follow its merge order."""
     with open(path, encoding="utf-8") as f:
@@ -35,10 +41,12 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
 
 
 class TextEncoder(dict):
-    """Little-endian unsigned 32-bit ids of texts; special tokens' names in a text are ordinary text."""
+    """Little-endian unsigned 32-bit ids of texts; names in ``special`` stand for one id, all else is ordinary text."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
+    def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int] | None = None):
         super().__init__()
+        self.special = {name: np.array(k, "<u4").tobytes() for name, k in (special or {}).items()}
+        self.names = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))) if special else None
         self.coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
     def __missing__(self, part: str) -> bytes:
@@ -50,6 +58,17 @@ class TextEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if not self.names or not self.names.search(text):
+            return self.encode_ordinary(text)
+        out, at = [], 0
+        for name in self.names.finditer(text):
+            out += [self.encode_ordinary(text[at: name.start()]), self.special[name.group()]]
+            at = name.end()
+        return b"".join([*out, self.encode_ordinary(text[at:])])
+
+    def encode_ordinary(self, text: str) -> bytes:
+        if not text:
+            return b""
         if "\0" in text:
             parts = [text]
         elif _DOUBLE.search(text):
@@ -62,9 +81,9 @@ class TextEncoder(dict):
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
-def shared_encoder(name: str, vocabulary) -> TextEncoder:
+def shared_encoder(name: str, vocabulary, special: dict[str, int] | None = None) -> TextEncoder:
     """This process's encoder for a broadcast vocabulary, kept between tasks."""
     if name not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[name] = TextEncoder(vocabulary.value)
+        _ENCODERS[name] = TextEncoder(vocabulary.value, special)
     return _ENCODERS[name]

@@ -14,7 +14,6 @@ DOCS = "doc_id bigint, text string, size int, part int, rank int"
 
 def library_ids(texts: list) -> list[list[int]]:
     coder = Tokenizer.from_file(packing.default_tokenizer())
-    coder.encode_special_tokens = True
     return [[*e.ids, 1] for e in coder.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -26,7 +25,7 @@ def made_up_texts(n: int) -> list:
 
 
 def test_ids_match_the_tokenizer_library():
-    encoder = tokens.TextEncoder(tokens.read_vocabulary(packing.default_tokenizer()))
+    encoder = tokens.TextEncoder(tokens.read_vocabulary(packing.default_tokenizer()), tokens.read_special_tokens(packing.default_tokenizer()))
     texts = made_up_texts(300)
     for text, want in zip(texts, library_ids(texts)):
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == want[:-1], repr((text or "")[:80])
