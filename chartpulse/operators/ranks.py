@@ -102,8 +102,9 @@ def change_history(stats: DataFrame, bucket_seconds: int | None = None) -> DataF
     """Rank changes of every video, without titles.
 
     Columns: video_id, change_timestamp, new_position, previous_position,
-    previous_timestamp and ``_ingested_at`` (the ingest time of the change's
-    first row, kept so later steps can order changes exactly as observations).
+    previous_timestamp, ``_ingested_at`` (the ingest time of the change's first
+    row) and ``_rest`` (what tells rows without a rank apart), kept so later steps
+    can order changes exactly as observations.
     One shuffle by (video, bucket) feeds both windows; the per-bucket
     hand-over rows are small side tables joined back. ``bucket_seconds=None``
     sizes the buckets per video (see ``with_time_buckets``). Rows repeated whole
@@ -151,7 +152,7 @@ def change_history(stats: DataFrame, bucket_seconds: int | None = None) -> DataF
                          F.col("current_position").alias("new_position"),
                          F.col("_ph.position").alias("previous_position"),
                          F.col("_ph.at").alias("previous_timestamp"),
-                         F.col("ingested_at").alias("_ingested_at")))
+                         F.col("ingested_at").alias("_ingested_at"), "_rest"))
 
 
 def hours_rounded(later: Column, earlier: Column) -> Column:
@@ -183,7 +184,7 @@ def rank_history(stats: DataFrame, videos: DataFrame) -> DataFrame:
 
 
 def _change_order() -> Column:
-    return observation_key("change_timestamp", "_ingested_at", "new_position")
+    return F.struct(observation_key("change_timestamp", "_ingested_at", "new_position").alias("key"), F.col("_rest").alias("rest"))
 
 
 def trend_endpoints(history: DataFrame, videos: DataFrame) -> DataFrame:

@@ -189,3 +189,12 @@ def test_adaptive_buckets_split_a_long_video(spark):
     fixed = ranks.change_history(stats, 86_400)
     adaptive = ranks.change_history(stats, None)
     assert sorted(fixed.collect()) == sorted(adaptive.collect())
+
+
+def test_ranks_lost_twice_at_one_time_keep_the_first_rank(spark):
+    rows = [("V", 5, ts(1), 1, None, None, ts(1)), ("V", None, ts(2), 7, None, None, ts(2)), ("V", None, ts(2), 3, None, None, ts(2)),
+            ("V", 90, ts(3), 9, None, None, ts(3))]
+    history = ranks.change_history(spark.createDataFrame(rows, VIDEO_STATS))
+    got = ranks.video_targets(history).first()
+    assert (got.start_position, got.end_position, got.peak_position, got.did_it_reach_the_top10) == (5, 90, 5, 1)
+    assert ranks.trend_dynamics(history).first().net_change == -85
