@@ -15,6 +15,7 @@ from chartpulse.plans.training import new_request_model, score_requests
 from chartpulse.schemas import POSITION_CHANGES, SCORE_REQUESTS, VIDEO_TARGETS
 from chartpulse.session import ensure_utc, run_folder
 from chartpulse.streaming import tables as st
+from chartpulse.streaming.alerts import run_alert_stream
 
 
 def position_changes_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -38,6 +39,20 @@ def channel_snapshot_upsert(spark: SparkSession, data_dir: str, folder: str | No
     return st.read_channel_table(spark, writer)
 
 
+def top10_alerts_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One alert per video when it is first seen in the top 10; restarts, repeats and re-entries raise no second one."""
+    ensure_utc(spark)
+    return run_alert_stream(spark, data_dir, folder or run_folder(spark, "alert_stream"))
+
+
+TOP10_ALERTS_SQL = """
+SELECT s.video_id, coalesce(v.title, 'Başlık Yok') AS title, s.ingested_at AS alerted_at, s.updated_at AS observed_at, s.current_position
+FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY ingested_at, updated_at NULLS LAST, current_position) AS k
+      FROM video_stats WHERE current_position <= 10) s
+LEFT JOIN videos v USING (video_id) WHERE k = 1
+"""
+
+
 class ScoredRequestWriter:
     """foreachBatch handler: score a batch and overwrite its own batch_id partition (replays are harmless)."""
 

@@ -120,3 +120,11 @@ CHANNEL_LATEST = T.StructType([
 
 # Channel counter columns in modelling order.
 CHANNEL_COUNTS = ("channel_subscriber_count", "channel_total_view_count", "channel_total_video_count")
+
+TOP_ALERTS = T.StructType([
+    T.StructField("video_id", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("alerted_at", T.TimestampType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("current_position", T.IntegerType()),
+])
