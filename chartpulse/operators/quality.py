@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartpulse.operators.medians import array_medians
 from chartpulse.schemas import CHANNEL_COUNTS
 
 LABEL = "did_it_reach_the_top10"
@@ -136,9 +137,15 @@ def mode_value(df: DataFrame, column: str) -> DataFrame:
 def feature_defaults(df: DataFrame, scalars: Sequence[str] = CHANNEL_COUNTS,
                      vectors: Sequence[str] = ("title_emb",), categorical: str = "category_id") -> DataFrame:
     """Fill-in values kept for scoring: exact medians of numeric features, mode of the category."""
-    med = exact_medians(numeric_long(df, scalars, vectors))
-    numeric = med.select("feature", F.col("median").cast("double").alias("numeric_default"),
-                         F.lit(None).cast("string").alias("categorical_default"))
+    widths = {v: df.agg(F.max(F.size(v))).first()[0] or 0 for v in vectors}
+    widths = {v: max(n, 0) for v, n in widths.items()}
+    names = [*scalars, *(f"{v}_{i}" for v in vectors for i in range(widths[v]))]
+    # A missing vector leaves its places empty, so that later ones keep theirs.
+    values = F.concat(F.array(*(F.col(c).cast("double") for c in scalars)), *(
+        F.coalesce(F.expr(f"transform({v}, x -> cast(x as double))"), F.array_repeat(F.lit(None).cast("double"), n)) for v, n in widths.items()))
+    medians = array_medians(df, values, len(names))
+    numeric = df.sparkSession.createDataFrame([(n, m, None) for n, m in zip(names, medians)],
+                                              "feature string, numeric_default double, categorical_default string")
     cat = mode_value(df, categorical).select(F.lit(categorical).alias("feature"),
                                               F.lit(None).cast("double").alias("numeric_default"),
                                               F.col("mode").cast("string").alias("categorical_default"))
