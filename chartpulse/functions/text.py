@@ -41,3 +41,9 @@ def clean_title(col: Column) -> Column:
     s = F.regexp_replace(s, f"(?U)[^a-z0-9{WHITESPACE}]", "")
     s = F.regexp_replace(s, f"(?U){_WS}+", " ")
     return unicode_trim(s)
+
+
+def title_words(col: Column) -> Column:
+    """The words of a title in order: lower case by Unicode rules, without URLs and combining marks, cut at all but letters and digits."""
+    s = F.regexp_replace(unicode_trim(F.lower(F.coalesce(col, F.lit("")))), _URL, "")
+    return F.filter(F.split(F.regexp_replace(s, r"\p{M}+", ""), r"[^\p{L}\p{Nd}]+"), lambda w: w != "")

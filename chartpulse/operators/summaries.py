@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartpulse.functions.text import title_words
+
 LABEL = "did_it_reach_the_top10"
 
 # Trend metrics summarised per thumbnail cluster, in report order.
@@ -71,3 +73,17 @@ def cluster_report(df: DataFrame, cluster: str = "thumbnail_cluster",
     return (rolled.where((F.col("_total") == 1) | F.col(cluster).isNotNull())
                   .select(F.when(F.col("_total") == 0, F.col(cluster)).cast("int").alias(cluster),
                           "video_count", *[f"mean_{m}" for m in present]))
+
+
+def title_word_impact(targets: DataFrame, videos: DataFrame, label: str = "did_it_reach_the_top10") -> DataFrame:
+    """Per title word: how many moving videos have it, how many of those reached the top 10, and how that compares with all.
+
+    A word counts once a video. ``lift`` is the word's share of top-10 videos over
+    the share among all videos, wordless ones included; NULL when that is 0.
+    """
+    titled = targets.join(videos.select("video_id", "title"), "video_id").select(F.col(label).alias("top"), "title")
+    n, top = titled.agg(F.count("*"), F.sum("top")).first()
+    words = titled.select("top", F.explode(F.array_distinct(title_words(F.col("title")))).alias("word")).groupBy("word").agg(
+        F.count("*").alias("video_count"), F.sum("top").cast("long").alias("top10_count"))
+    share = F.col("top10_count") / F.col("video_count")
+    return words.withColumn("top10_share", share).withColumn("lift", F.col("top10_share") / F.lit(top / n) if top else F.lit(None).cast("double"))

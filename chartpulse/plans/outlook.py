@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.operators import entries, ranks
+from chartpulse.operators import entries, ranks, requests, summaries
+from chartpulse.operators.drift import feature_drift
 from chartpulse.operators.neighbours import nearest_neighbours
+from chartpulse.plans.media import WS
+from chartpulse.plans.modelling import stored_modelling_table
+from chartpulse.plans.ranks import TARGETS_CTE
 from chartpulse.session import ensure_utc
 from chartpulse.sources.sinks import store
-from chartpulse.sources.tables import read_tables
+from chartpulse.sources.tables import read_table, read_tables
 
 
 def chart_entry_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +57,31 @@ def similar_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("video_id").alias("neighbour_id"), F.col("did_it_reach_the_top10").alias("neighbour_reached_top10"))
     return near.join(reached, "neighbour_id", "left").select(
         F.col("id").alias("video_id"), F.col("rank").cast("int").alias("neighbour_rank"), "neighbour_id", "distance", "neighbour_reached_top10")
+
+
+def title_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title words go with reaching the top 10, over all videos that moved."""
+    ensure_utc(spark)
+    stats, videos = read_tables(spark, data_dir, "video_stats", "videos")
+    return summaries.title_word_impact(ranks.video_targets(ranks.change_history(stats)), videos)
+
+
+TITLE_WORD_IMPACT_SQL = "WITH" + TARGETS_CTE + f""",
+titled AS (SELECT t.video_id, did_it_reach_the_top10 AS top,
+                  regexp_replace(regexp_replace(lower(coalesce(title, '')), '(?:http|www)[^{WS}]+', '', 'g'), '\\p{{M}}+', '', 'g') AS s
+           FROM video_targets t JOIN videos v ON v.video_id = t.video_id),
+words AS (SELECT DISTINCT video_id, top, unnest(regexp_split_to_array(s, '[^\\p{{L}}\\p{{Nd}}]+')) AS word FROM titled)
+SELECT word, count(*) AS video_count, CAST(sum(top) AS BIGINT) AS top10_count, sum(top) / count(*) AS top10_share,
+       sum(top) / count(*) / nullif((SELECT avg(top) FROM titled), 0) AS lift
+FROM words WHERE word <> '' GROUP BY word
+"""
+
+REQUEST_COUNTS = {"channel_subscriber_count": "subscriber_count", "channel_total_view_count": "channel_view_count",
+                  "channel_total_video_count": "channel_video_count"}
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the channel counts of valid scoring requests lie from those of the training table."""
+    ensure_utc(spark)
+    asked = requests.validate_requests(read_table(spark, data_dir, "score_requests")).where("is_valid")
+    return feature_drift(stored_modelling_table(spark, data_dir), asked, REQUEST_COUNTS)

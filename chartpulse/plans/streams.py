@@ -16,6 +16,7 @@ from chartpulse.schemas import POSITION_CHANGES, SCORE_REQUESTS, VIDEO_TARGETS
 from chartpulse.session import ensure_utc, run_folder
 from chartpulse.streaming import tables as st
 from chartpulse.streaming.alerts import run_alert_stream
+from chartpulse.streaming.daily import run_daily_chart
 
 
 def position_changes_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -53,6 +54,27 @@ LEFT JOIN videos v USING (video_id) WHERE k = 1
 """
 
 
+def daily_chart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per video and day: first, best and last rank and views gained; days are corrected as late observations arrive."""
+    ensure_utc(spark)
+    return run_daily_chart(spark, data_dir, folder or run_folder(spark, "daily_chart")).select(
+        "video_id", "chart_date", "observations", "first_position", "best_position", "last_position", "view_count", "views_gained")
+
+
+DAILY_CHART_SQL = """
+WITH o AS (SELECT DISTINCT *, CAST(updated_at AS DATE) AS chart_date FROM video_stats WHERE updated_at IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY video_id, chart_date ORDER BY updated_at, ingested_at, current_position) AS k,
+                  row_number() OVER (PARTITION BY video_id, chart_date ORDER BY updated_at DESC, ingested_at DESC, current_position DESC) AS back
+           FROM o WHERE current_position IS NOT NULL),
+ends AS (SELECT video_id, chart_date, max(current_position) FILTER (WHERE k = 1) AS first_position, min(current_position) AS best_position,
+                max(current_position) FILTER (WHERE back = 1) AS last_position FROM ranked GROUP BY 1, 2),
+days AS (SELECT video_id, chart_date, count(*) AS observations, max(view_count) AS view_count FROM o GROUP BY 1, 2)
+SELECT d.*, first_position, best_position, last_position,
+       view_count - lag(view_count) OVER (PARTITION BY d.video_id ORDER BY d.chart_date) AS views_gained
+FROM days d LEFT JOIN ends e ON e.video_id = d.video_id AND e.chart_date = d.chart_date
+"""
+
+
 class ScoredRequestWriter:
     """foreachBatch handler: score a batch and overwrite its own batch_id partition (replays are harmless)."""
 
