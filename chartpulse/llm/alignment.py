@@ -34,7 +34,7 @@ from chartpulse.session import run_folder, ship_package
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 TEXT_COLUMNS = ", ".join(f"{c} bigint" for c in COUNTS) + ", groups string, links array<int>, times array<bigint>"
-PART_LIMIT = 500_000
+PART_LIMIT = 150_000  # parts kept for each vocabulary; two encoders share a worker's memory
 _DOUBLE, _CUT = re.compile(r"  |\0"), re.compile(r"(?<=[^ ])(?= )")
 _PIECES: dict[str, tuple] = {}
 
@@ -166,7 +166,9 @@ def align_texts(vocabulary, model, name: str, digest: bool, block_bytes: int):
         spelling = [b""] * (int(ids.max()) + 1)
         for token, k in entries.items():
             spelling[k] = token
-        v = Vocabularies(shared_encoder(name, vocabulary), coder, pa.array(spelling, pa.binary()), bytes_b)
+        encoder = shared_encoder(name, vocabulary)
+        encoder.part_limit = PART_LIMIT
+        v = Vocabularies(encoder, coder, pa.array(spelling, pa.binary()), bytes_b)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")

@@ -45,12 +45,13 @@ class TextEncoder(dict):
 
     def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int] | None = None):
         super().__init__()
+        self.part_limit = PART_LIMIT
         self.special = {name: np.array(k, "<u4").tobytes() for name, k in (special or {}).items()}
         self.names = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))) if special else None
         self.coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= PART_LIMIT:
+        if len(self) >= self.part_limit:
             self.clear()
         ids = np.array(self.coder.encode_ordinary(part), "<u4").tobytes()
         if len(part) < 64:
