@@ -2,7 +2,8 @@
 
 Features are the distinct byte n-grams of a lower-cased text. Each counts with
 its log-count ratio between toxic and clean texts, and logistic regression
-learns the weights. Training runs in one task on a sample whose size is a
+learns the weights. Texts left out of a fit then show where to draw the line
+between toxic and clean. Training runs in one task on a sample whose size is a
 parameter; scoring is a single pass over all texts without a shuffle.
 """
 
@@ -22,6 +23,7 @@ from chartpulse.session import ship_package
 ORDERS = (5, 6)
 BUCKET_BITS = 22
 FEATURES = 3000
+FOLDS = 5
 SMOOTH = W.SPACE.copy()
 LETTERS = np.arange(256, dtype=np.uint8)
 LETTERS[65:91] += 32
@@ -52,8 +54,8 @@ def bucket_sets(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [np.unique(np.concatenate([c[at[i]: at[i + 1]] for c, at in parts] or [np.zeros(0, np.int32)])) for i in range(len(offsets) - 1)]
 
 
-def fit(sets: list[np.ndarray], label: np.ndarray, toxic_share: float, rounds: int = 300) -> tuple[np.ndarray, np.ndarray, float]:
-    """Buckets, their weights (regression weight times log-count ratio) and the intercept for a corpus with that toxic share."""
+def fit(sets: list[np.ndarray], label: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, np.ndarray, float]:
+    """Buckets, their weights (regression weight times log-count ratio) and the intercept, both classes weighing the same."""
     both = [np.bincount(np.concatenate([s for s, y in zip(sets, label) if y == k]), minlength=1 << BUCKET_BITS) for k in (0, 1)]
     rows = np.bincount(label, minlength=2)
     ratio = np.log((both[1] + 1) / (rows[1] + 2)) - np.log((both[0] + 1) / (rows[0] + 2))
@@ -76,23 +78,57 @@ def fit(sets: list[np.ndarray], label: np.ndarray, toxic_share: float, rounds: i
         speed = 0.9 * speed - step * (x.T @ error + 1e-4 * weight)
         move = 0.9 * move - step * float(error.sum())
         weight, bias = weight + speed, bias + move
-    prior = np.log(toxic_share / (1 - toxic_share))
-    return chosen.astype(np.int32), weight * ratio[chosen].astype(np.float32), float(bias + prior)
+    return chosen.astype(np.int32), weight * ratio[chosen].astype(np.float32), float(bias)
 
 
-def fit_sample(toxic_share: float):
-    """Arrow function over the whole sample (text, toxic) -> one row with the model."""
+def left_out_scores(sets: list[np.ndarray], label: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """Each text's log-odds by a model that learnt from the other folds (NaN where those hold one class)."""
+    scores = np.full(len(sets), np.nan)
+    for k in np.unique(fold):
+        rest = np.flatnonzero(fold != k)
+        if len(np.unique(label[rest])) < 2:
+            continue
+        buckets, weights, bias = fit([sets[i] for i in rest], label[rest])
+        weight = np.zeros(1 << BUCKET_BITS, np.float32)
+        weight[buckets] = weights
+        weight[0] = 0
+        for i in np.flatnonzero(fold == k):
+            scores[i] = weight[sets[i]].sum() + bias
+    return scores
+
+
+def best_cut(scores: np.ndarray, label: np.ndarray, toxic_share: float, recall_weight: float) -> float:
+    """The log-odds from which on texts count as toxic: the best F-measure in a corpus with that toxic share."""
+    known = np.isfinite(scores)
+    scores, label = scores[known], label[known]
+    if len(np.unique(label)) < 2:
+        return 0.0
+    order = np.argsort(-scores, kind="stable")
+    scores, toxic = scores[order], label[order] == 1
+    caught = np.cumsum(toxic) / toxic.sum() * toxic_share
+    wrong = np.cumsum(~toxic) / (~toxic).sum() * (1 - toxic_share)
+    quality = caught / (recall_weight ** 2 * toxic_share + caught + wrong)
+    quality[:-1][scores[:-1] == scores[1:]] = -1  # equal scores fall on one side
+    at = int(quality.argmax())
+    return float(scores[at: at + 2].mean())
+
+
+def fit_sample(toxic_share: float, threshold: float, recall_weight: float):
+    """Arrow function over the whole sample (text, toxic, fold) -> one row with the model, its cut at ``threshold``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, label = [], []
+        sets, label, fold = [], [], []
         for batch in batches:
             raw, offsets = W.text_buffer(batch.column(0))
             for lo, hi in W.slices(offsets):
                 sets += bucket_sets(raw[offsets[lo]: offsets[hi]], offsets[lo: hi + 1] - offsets[lo])
             label += batch.column(1).to_pylist()
+            fold += batch.column(2).to_pylist()
         label = np.array(label, np.int64)
         if len(set(label.tolist())) == 2:
+            cut = best_cut(left_out_scores(sets, label, np.array(fold)), label, toxic_share, recall_weight)
+            buckets, weights, bias = fit(sets, label)
             out = io.BytesIO()
-            np.savez(out, *fit(sets, label, toxic_share))
+            np.savez(out, buckets, weights, bias - cut + np.log(threshold / (1 - threshold)))
             yield pa.RecordBatch.from_arrays([pa.array([out.getvalue()], pa.binary())], ["model"])
     return run
 
@@ -124,12 +160,14 @@ def score_texts(model: bytes | None, otherwise: float):
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample_rows: int = 3000,
-                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", recall_weight: float = 2.0) -> DataFrame:
     """Score every text between 0 and 1; a quarter of the ids (crc32 of the id modulo 4 is 2) is never learnt from.
 
     About ``sample_rows`` labelled texts of each class are learnt from, chosen
-    by a hash of their id. Returns ``doc_id, held_out, score, predicted`` for
-    every input row. Null texts count as empty and get the score of a text
+    by a hash of their id. A score of ``threshold`` stands where learnt texts,
+    scored by models that had not seen them, split best; there, recall counts
+    ``recall_weight`` times as much as precision. Returns ``doc_id, held_out,
+    score, predicted`` for every input row. Null texts count as empty and get the score of a text
     without known n-grams. Rows with a null id are not learnt from, and null
     labels are left out. If only one class is labelled, its label is every
     score; without labels scores are 0.
@@ -147,8 +185,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
         part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
         most = F.when(F.col("toxic") == 1, (1 << 20) * sample_rows / counts[1]).otherwise((1 << 20) * sample_rows / counts[0])
         # About 2 * sample_rows small rows, whatever the size of the corpus.
-        sample = rows.join(F.broadcast(known.where(part < most)), "doc_id").select(F.coalesce("text", F.lit("")), "toxic")
-        fitted = sample.repartition(1).mapInArrow(fit_sample(share), "model binary").collect()
+        sample = rows.join(F.broadcast(known.where(part < most)), "doc_id") \
+            .select(F.coalesce("text", F.lit("")).alias("text"), "toxic").withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+        fitted = sample.repartition(1).mapInArrow(fit_sample(share, threshold, recall_weight), "model binary").collect()
         model = bytes(fitted[0].model) if fitted else None
     kind = docs.schema[id_col].dataType.simpleString()
     scored = rows.select("doc_id", "text", "held_out").mapInArrow(score_texts(model, share), f"doc_id {kind}, held_out boolean, score double")

@@ -44,3 +44,22 @@ def test_toxic_word_is_learnt(spark):
     df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     got = toxicity.toxicity_scores(df.select("doc_id", "text"), df.select("doc_id", "toxic")).where("held_out").collect()
     assert got and np.mean([r.predicted == int(r.doc_id % 3 == 0) for r in got]) > 0.97
+
+
+def test_cut_between_toxic_and_clean():
+    label = np.array([1, 1, 1, 0, 1, 0, 0, 0, 0, 0])
+    scores = np.array([9, 8, 7, 6, 5, 0, -1, -2, -3, np.nan])
+    # One clean text (of four) above the line costs less than a missed toxic one if recall weighs more.
+    assert toxicity.best_cut(scores, label, 0.5, 2.0) == 2.5
+    assert toxicity.best_cut(scores, label, 0.1, 0.5) == 6.5  # in a mostly clean corpus wrong finds cost more
+    assert toxicity.best_cut(np.ones(4), np.array([0, 1, 0, 1]), 0.5, 2.0) == 1.0
+    assert toxicity.best_cut(scores[:3], label[:3], 0.5, 2.0) == 0.0
+
+
+def test_registered_toxicity_on_held_out_labels(spark, sf_mid):
+    got = toxicity.document_toxicity(spark, sf_mid)
+    assert got.columns[:4] == ["doc_id", "held_out", "score", "predicted"]
+    labels = spark.read.parquet(f"{sf_mid}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    rows = got.join(labels, "doc_id").where("held_out").collect()
+    toxic = [r.predicted for r in rows if r.toxic == 1]
+    assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.3) for r in rows) and np.mean(toxic) >= 0.7
