@@ -181,6 +181,8 @@ def align_texts(vocabulary, model, name: str, digest: bool, block_bytes: int):
                     [batch.column(0)[lo:hi], pa.array(np.full(hi - lo, block)), *columns, *once],
                     ["id", "block", *COUNTS, "groups", "links", "times", "pairs", "counts"])
                 block += 1
+                del columns, pairs, counts, once
+                pa.default_memory_pool().release_unused()  # the JVM beside this worker needs the memory too
     return run
 
 
