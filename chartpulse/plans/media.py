@@ -11,7 +11,7 @@ from chartpulse.operators import requests as rq
 from chartpulse.operators import thumbnails as th
 from chartpulse.session import ensure_utc, run_folder
 from chartpulse.sources.sinks import store
-from chartpulse.sources.thumbnails import fetch_thumbnails
+from chartpulse.sources.thumbnails import fetch_thumbnails, stored_images
 from chartpulse.sources.tables import read_table
 
 
@@ -123,10 +123,12 @@ SELECT request_id, r = '' AS is_valid, CASE WHEN r <> '' THEN r END AS reason FR
 # Downloads and encoders
 
 
-def thumbnail_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every downloadable thumbnail URL once; successful images are stored, every attempt returned."""
+def thumbnail_fetch(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Download the thumbnails not yet in ``folder`` (default: a new one) and return all images stored there."""
     urls = th.downloadable_thumbnails(read_table(spark, data_dir, "videos"))
-    return fetch_thumbnails(spark, urls, run_folder(spark, "thumbnail_store"), run_id=0)
+    folder = folder or run_folder(spark, "thumbnail_store")
+    fetch_thumbnails(spark, urls, folder)
+    return stored_images(spark, folder).select("video_id", "content")
 
 
 def embed_titles(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chartpulse.session import ship_package
 
 FETCH_SCHEMA = "video_id string, url string, status int, content binary, error string"
+IMAGE_SCHEMA = "video_id string, content binary, run int"
 
 # A fetcher takes a URL and a timeout in seconds and returns (status, body).
 Fetcher = Callable[[str, float], tuple[int, bytes]]
@@ -57,37 +58,46 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher = http_fetch, timeout: float
     return urls.select("video_id", "thumbnail_maxres").mapInPandas(run, FETCH_SCHEMA)
 
 
-def stored_images(spark: SparkSession, store: str) -> DataFrame | None:
-    """The image table already stored under ``store``, or None."""
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows written to ``path`` so far; none if nothing was."""
     try:
-        return spark.read.parquet(f"{store}/images")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema)
 
 
-def fetch_thumbnails(spark: SparkSession, urls: DataFrame, store: str, run_id: int,
-                     fetcher: Fetcher = http_fetch, timeout: float = 10.0) -> DataFrame:
+def stored_images(spark: SparkSession, store: str) -> DataFrame:
+    """The images already stored under ``store``, one per video."""
+    return _table(spark, f"{store}/images", IMAGE_SCHEMA)
+
+
+def fetch_thumbnails(spark: SparkSession, urls: DataFrame, store: str, run_id: int | None = None,
+                     fetcher: Fetcher = http_fetch, timeout: float = 10.0, portion_rows: int = 20_000) -> DataFrame:
     """Download thumbnails not yet stored, keep HTTP 200 bodies, and record every attempt.
 
-    Successful images go to ``<store>/images`` under ``run=<run_id>``; ids
-    already stored are skipped, so a stopped run is resumed by running again
-    with a new ``run_id``. A run id already used is refused, so nothing stored
-    earlier is replaced. Returns the attempts of this run.
+    Videos are taken in portions of about ``portion_rows``. The images of a
+    portion are in ``<store>/images`` before the next one starts, so a stopped
+    run loses at most one portion; running again fetches only what is missing.
+    Of several URLs for a video the first in text order is used. ``run_id``
+    (default: the next free one) marks a run's rows; one already used is
+    refused, so nothing stored earlier is replaced. Returns the attempts of this run.
     """
-    try:
-        used = bool(spark.read.parquet(f"{store}/attempts").where(F.col("run") == int(run_id)).take(1))
-    except AnalysisException:
-        used = False
-    if used:
+    log_schema = f"{FETCH_SCHEMA}, portion int, run int"
+    last = _table(spark, f"{store}/attempts", log_schema).agg(F.max("run")).first()[0]
+    if run_id is None:
+        run_id = 0 if last is None else last + 1
+    elif _table(spark, f"{store}/attempts", log_schema).where(F.col("run") == int(run_id)).take(1):
         raise ValueError(f"run id {run_id} was already used in {store}")
-    done = stored_images(spark, store)
-    todo = urls if done is None else urls.join(done.select("video_id").distinct(), "video_id", "left_anti")
-    attempts = fetch_images(todo, fetcher, timeout).withColumn("run", F.lit(int(run_id)))
-    attempts.write.mode("append").partitionBy("run").parquet(f"{store}/attempts")
-    logged = spark.read.parquet(f"{store}/attempts").where(F.col("run") == int(run_id))
-    ok = logged.where(F.col("status") == 200).select("video_id", "content", "run")
-    ok.write.mode("append").partitionBy("run").parquet(f"{store}/images")
-    return logged.drop("run")
+    todo = urls.where("video_id is not null").groupBy("video_id").agg(F.min("thumbnail_maxres").alias("thumbnail_maxres")) \
+        .join(stored_images(spark, store), "video_id", "left_anti")
+    portions = max(1, -(-todo.count() // portion_rows))
+    portion_of = F.pmod(F.xxhash64("video_id"), F.lit(portions))
+    for portion in range(portions):
+        tried = fetch_images(todo.where(portion_of == portion), fetcher, timeout)
+        tried.withColumns({"portion": F.lit(portion), "run": F.lit(int(run_id))}).write.mode("append").partitionBy("run").parquet(f"{store}/attempts")
+        logged = _table(spark, f"{store}/attempts", log_schema).where((F.col("run") == int(run_id)) & (F.col("portion") == portion))
+        logged.where(F.col("status") == 200).select("video_id", "content", "run").write.mode("append").partitionBy("run").parquet(f"{store}/images")
+    return _table(spark, f"{store}/attempts", log_schema).where(F.col("run") == int(run_id)).drop("run", "portion")
 
 
 def import_folder(spark: SparkSession, folder: str, extension: str = ".jpg") -> DataFrame:

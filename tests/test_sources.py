@@ -14,7 +14,7 @@ from chartpulse.ml.encoders import pool_tokens
 from chartpulse.sources.csv import scan_csv
 from chartpulse.sources.sinks import sink_csv
 from chartpulse.sources.sqlite import scan_sqlite
-from chartpulse.sources.thumbnails import export_folder, fetch_thumbnails, import_folder
+from chartpulse.sources.thumbnails import export_folder, fetch_thumbnails, import_folder, stored_images
 
 SCHEMA = T.StructType([T.StructField("video_id", T.StringType()), T.StructField("title", T.StringType()),
                        T.StructField("current_position", T.IntegerType()),
@@ -106,3 +106,31 @@ def test_pool_tokens(spark):
     assert row["mean"] == [2.0, 3.0] and row["cls"] == [1.0, 2.0]
     with pytest.raises(ValueError):
         pool_tokens(F.col("s"), F.col("m"), "max")
+
+
+def test_stopped_download_loses_one_portion(spark, tmp_path):
+    store, calls = str(tmp_path / "images"), tmp_path / "calls"
+    urls = spark.createDataFrame([(f"v{i}", f"https://img.test/{i}.jpg") for i in range(40)] * 2, "video_id string, thumbnail_maxres string")
+
+    def fetcher_that_stops(limit):
+        class Stopped(BaseException):
+            """Ends the task, as a lost machine would."""
+
+        def fetch(url, timeout):
+            with open(calls, "a+") as seen:
+                seen.seek(0)
+                if len(seen.read().split()) >= limit:
+                    raise Stopped
+                seen.write(url + "\n")
+            return 200, url.encode()
+        return fetch
+
+    with pytest.raises(Exception, match="Stopped"):
+        fetch_thumbnails(spark, urls.coalesce(1), store, fetcher=fetcher_that_stops(30), portion_rows=8)
+    kept = {r.video_id for r in stored_images(spark, store).collect()}
+    before = calls.read_text().split()
+    assert len(before) == 30 and 10 <= len(kept) < 30
+    fetch_thumbnails(spark, urls, store, fetcher=fetcher_that_stops(1000), portion_rows=8)
+    again = calls.read_text().split()[30:]
+    assert sorted(again) == sorted(f"https://img.test/{i}.jpg" for i in range(40) if f"v{i}" not in kept)
+    assert sorted(r.video_id for r in stored_images(spark, store).collect()) == sorted(f"v{i}" for i in range(40))
