@@ -1,6 +1,7 @@
 """Feature jobs checked against brute-force numpy versions and their stated laws."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +101,13 @@ def test_clusters_are_stable(spark, sf_mid):
     d = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
     own = d[np.arange(len(x)), c]
     assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-12)
+
+
+def test_a_cluster_round_returns_one_row_per_centre():
+    x = np.random.default_rng(3).normal(size=(500, 6))
+    centres = x[:4]
+    lists = pa.ListArray.from_arrays(np.arange(501, dtype=np.int32) * 6, x.ravel())
+    found, = fx.cluster_sums(centres)([pa.RecordBatch.from_arrays([lists], ["v"])])
+    own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert found["c"].to_pylist() == [0, 1, 2, 3] and found["n"].to_pylist() == np.bincount(own).tolist()
+    assert np.allclose(found["s"].to_pylist(), [x[own == j].sum(axis=0) for j in range(4)])
