@@ -86,7 +86,7 @@ def _histogram_batch(blobs: pd.Series) -> pd.Series:
         parts = np.array_split(arr, 3)
         vec = np.concatenate([np.bincount(p, minlength=256).astype(np.float64) for p in parts])
         norm = np.linalg.norm(vec)
-        out.append((vec / norm if norm > 0 else vec).astype(np.float32).tolist())
+        out.append((vec / norm if norm > 0 else vec).astype(np.float32))
     return pd.Series(out)
 
 
