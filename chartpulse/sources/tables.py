@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chartpulse.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
+WIDE_TABLES = {"thumbnails", "thumbnail_embeddings", "title_embeddings", "score_requests"}
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns a job needs."""
@@ -46,9 +48,19 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame, rows_per_task: int = 2_000) -> DataFrame:
+    """Deal rows over more tasks where they come in few large pieces, such as a file that cannot be split."""
+    tasks = -(-df.count() // rows_per_task)
+    return df.repartition(tasks) if tasks > df.rdd.getNumPartitions() else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    """Read the Parquet table ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    Tables of vectors and images are spread over tasks, as every row means much work.
+    """
+    table = conform(spark.read.parquet(table_path(data_dir, name)), name)
+    return spread(table) if name in WIDE_TABLES else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
