@@ -65,7 +65,7 @@ class HashingTitleEncoder:
         tmp = df.withColumn("_words", words)
         tf = HashingTF(numFeatures=self.dim, inputCol="_words", outputCol="_tf").transform(tmp)
         normed = Normalizer(p=2.0, inputCol="_tf", outputCol="_n").transform(tf)
-        return (normed.withColumn(out_col, F.transform(vector_to_array("_n"), lambda x: x.cast("float")))
+        return (normed.withColumn(out_col, vector_to_array("_n", "float32"))
                       .drop("_words", "_tf", "_n"))
 
 

@@ -58,8 +58,7 @@ def thumbnail_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten visual styles of the raw image vectors (k-means, refined to a stable partition)."""
     images = _image_vectors(spark, data_dir).cache()
     centres = fx.stable_kmeans(images, "image_emb", k=10, seed=42)
-    vec = F.transform(F.col("image_emb"), lambda x: x.cast("double"))
-    return images.select("video_id", fx.nearest_centre(vec, centres).alias("thumbnail_cluster"))
+    return images.select("video_id", fx.nearest_centre(F.col("image_emb"), centres).alias("thumbnail_cluster"))
 
 
 def image_features(spark: SparkSession, data_dir: str) -> fx.ImageFeatures:

@@ -12,7 +12,7 @@ from chartpulse.operators import thumbnails as th
 from chartpulse.session import ensure_utc, run_folder
 from chartpulse.sources.sinks import store
 from chartpulse.sources.thumbnails import fetch_thumbnails, stored_images
-from chartpulse.sources.tables import read_table
+from chartpulse.sources.tables import read_table, spread
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def thumbnail_fetch(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def embed_titles(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
     """Title vectors of every video by ``encoder`` (by default hashed words; zeros for blank titles)."""
-    videos = read_table(spark, data_dir, "videos")
+    videos = spread(read_table(spark, data_dir, "videos"))
     return (encoder or HashingTitleEncoder()).encode(videos.select("video_id", "title")).select("video_id", "title_emb")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chartpulse.plans.training import new_request_model, score_requests
 from chartpulse.schemas import POSITION_CHANGES, SCORE_REQUESTS, VIDEO_TARGETS
 from chartpulse.session import ensure_utc, run_folder
+from chartpulse.sources.tables import spread
 from chartpulse.streaming import tables as st
 from chartpulse.streaming.alerts import run_alert_stream
 from chartpulse.streaming.daily import run_daily_chart
@@ -85,7 +86,7 @@ class ScoredRequestWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._model is None:
             self._model = PipelineModel.load(self.model_path)
-        scored = score_requests(batch, self._model).withColumn("batch_id", F.lit(int(batch_id)))
+        scored = score_requests(spread(batch), self._model).withColumn("batch_id", F.lit(int(batch_id)))
         (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(self.out_path))
 

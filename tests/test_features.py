@@ -111,3 +111,11 @@ def test_a_cluster_round_returns_one_row_per_centre():
     own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert found["c"].to_pylist() == [0, 1, 2, 3] and found["n"].to_pylist() == np.bincount(own).tolist()
     assert np.allclose(found["s"].to_pylist(), [x[own == j].sum(axis=0) for j in range(4)])
+
+
+def test_nearest_centre_of_whole_and_unknown_vectors(spark):
+    centres = np.array([[0.0, 0.0], [4.0, 0.0], [4.0, 0.0]])
+    vectors = [[1.0, 1.0], [3.0, 1.0], [2.0, 0.0], None, [1.0, None], [1.0], [1.0, 1.0, 1.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "i int, v array<float>").coalesce(1)
+    got = [r[0] for r in df.orderBy("i").select(fx.nearest_centre(F.col("v"), centres)).collect()]
+    assert got == [0, 1, 0, None, None, None, None]
