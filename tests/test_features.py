@@ -119,3 +119,15 @@ def test_nearest_centre_of_whole_and_unknown_vectors(spark):
     df = spark.createDataFrame(list(enumerate(vectors)), "i int, v array<float>").coalesce(1)
     got = [r[0] for r in df.orderBy("i").select(fx.nearest_centre(F.col("v"), centres)).collect()]
     assert got == [0, 1, 0, None, None, None, None]
+
+
+def test_principal_axes_match_numpy(spark):
+    x = np.random.default_rng(3).normal(size=(200, 5)) * [5, 4, 3, 2, 1]
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "v array<double>")
+    pca = fx.OrientedPCA("v", 3).fit(df)
+    _, values, axes = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+    expected = axes[:3].T * np.sign(axes[:3].T[np.abs(axes[:3]).argmax(axis=1), range(3)])
+    assert np.allclose(pca.components, expected)
+    assert np.allclose(pca.variance, (values ** 2 / (values ** 2).sum())[:3])
+    got = np.array([r[0] for r in pca.transform(df, "p").select("p").collect()])
+    assert np.allclose(got, (x - x.mean(axis=0)) @ expected)
