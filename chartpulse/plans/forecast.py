@@ -74,7 +74,7 @@ def month_features(rows: DataFrame, month: dt.date, components: int) -> tuple[tu
         for name, scaled, pca in reducers:
             df = pca.transform(df.withColumn(name, scaled), f"{name}_axes")
         return tr.compact(df.withColumn("features", array_to_vector(F.concat(*parts)))
-                            .select("features", "label", tr.weight_column("pos", n - n_positive, n_positive).alias("weight")))
+                            .select("features", "label", tr.weight_column("pos", n - n_positive, n_positive).alias("weight")), narrow=True)
 
     inputs = featurize(train), featurize(test)
     train.unpersist()
